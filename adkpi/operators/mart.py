@@ -34,9 +34,21 @@ from ..functions.ratios import (
 )
 from ..schemas import CAMPAIGN_DAY, MART_COLUMNS, MART_KEY, RATIO_COLUMNS
 
-IS_IMPRESSION = F.col("event_type") == F.lit("impression")
-IS_CLICK = F.col("event_type") == F.lit("click")
-IS_SUCCESS = F.col("success_yn") == F.lit("Y")
+
+
+def is_impression() -> Column:
+    """Event type exactly 'impression' (case and spaces matter)."""
+    return F.col("event_type") == F.lit("impression")
+
+
+def is_click() -> Column:
+    """Event type exactly 'click'."""
+    return F.col("event_type") == F.lit("click")
+
+
+def is_success() -> Column:
+    """Payment flag exactly 'Y'; any other value, NULL included, is a failed attempt."""
+    return F.col("success_yn") == F.lit("Y")
 
 
 def ad_daily(ads: DataFrame) -> DataFrame:
@@ -46,8 +58,8 @@ def ad_daily(ads: DataFrame) -> DataFrame:
     of the group's costs are NULL.
     """
     return ads.groupBy(*MART_KEY).agg(
-        F.count_if(IS_IMPRESSION).alias("impressions"),
-        F.count_if(IS_CLICK).alias("clicks"),
+        F.count_if(is_impression()).alias("impressions"),
+        F.count_if(is_click()).alias("clicks"),
         F.sum("cost").alias("cost"),
     )
 
@@ -60,9 +72,9 @@ def pay_daily(payments: DataFrame) -> DataFrame:
     """
     return payments.groupBy(*CAMPAIGN_DAY).agg(
         F.count(F.lit(1)).alias("payment_attempts"),
-        F.count_if(IS_SUCCESS).alias("conversions"),
+        F.count_if(is_success()).alias("conversions"),
         F.coalesce(
-            F.sum(F.when(IS_SUCCESS, F.coalesce(F.col("amount"), F.lit(0)))),
+            F.sum(F.when(is_success(), F.coalesce(F.col("amount"), F.lit(0)))),
             F.lit(0),
         )
         .cast("decimal(22,2)")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import CAMPAIGN_DAY, PAYMENT_SCHEMA
-from .mart import IS_SUCCESS, pay_daily
+from .mart import is_success, pay_daily
 
 
 def _ad_campaign_days(ads: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def orphan_payment_groups(ads: DataFrame, payments: DataFrame) -> DataFrame:
 
 def revenue_reconciliation(ads: DataFrame, payments: DataFrame, mart: DataFrame) -> DataFrame:
     """Per date: log revenue, mart revenue, orphan revenue and the fan-out excess."""
-    success_amount = F.when(IS_SUCCESS, F.coalesce(F.col("amount"), F.lit(0))).otherwise(F.lit(0))
+    success_amount = F.when(is_success(), F.coalesce(F.col("amount"), F.lit(0))).otherwise(F.lit(0))
     log_rev = (
         payments.where(F.col("date").isNotNull())
         .groupBy("date")
@@ -78,9 +78,9 @@ def duplicate_orders(payments: DataFrame) -> DataFrame:
     per_order = per_row.groupBy("order_id").agg(
         F.sum("_copies").cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
-        F.sum(F.when(IS_SUCCESS, F.col("_copies")).otherwise(F.lit(0))).cast("bigint").alias("successes"),
+        F.sum(F.when(is_success(), F.col("_copies")).otherwise(F.lit(0))).cast("bigint").alias("successes"),
         F.coalesce(
-            F.sum(F.when(IS_SUCCESS, F.coalesce(F.col("amount"), F.lit(0)) * F.col("_copies"))), F.lit(0)
+            F.sum(F.when(is_success(), F.coalesce(F.col("amount"), F.lit(0)) * F.col("_copies"))), F.lit(0)
         ).cast("decimal(22,2)").alias("success_amount"),
     )
     return per_order.where(F.col("rows") >= 2)

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import formatting
 from ..operators import explore
 from ..operators import mart as mart_ops
 from ..schemas import RATIO_COLUMNS
@@ -108,6 +109,11 @@ def kpi_cards(spark: SparkSession, base_dir: str) -> DataFrame:
     return explore.kpi_cards(explore.filter_date_range(lenient_mart(spark, base_dir)))
 
 
+def format_kpi_cards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The default dashboard's headline cards as display text."""
+    return formatting.format_kpi_cards(kpi_cards(spark, base_dir))
+
+
 def period_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return explore.period_summary(_slice(lenient_mart(spark, base_dir)))
 

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import changes
-from ..operators.mart import IS_CLICK, IS_IMPRESSION, IS_SUCCESS, join_ad_payments, store_mart
+from ..operators.mart import is_click, is_impression, is_success, join_ad_payments, store_mart
 from ..functions.ratios import conversion_rate, ctr, payment_success_rate, roas
 from ..schemas import AD_EVENT_SCHEMA, CAMPAIGN_DAY, MART_KEY, MART_SCHEMA, PAYMENT_SCHEMA
 from ..sources.exports import read_partitioned, replace_partitions
@@ -56,8 +56,8 @@ def unified_rows(ads: DataFrame, payments: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("long")
     a = ads.select(
         F.lit("ad").alias("source"), *MART_KEY,
-        F.when(IS_IMPRESSION, 1).otherwise(0).cast("long").alias("impressions"),
-        F.when(IS_CLICK, 1).otherwise(0).cast("long").alias("clicks"),
+        F.when(is_impression(), 1).otherwise(0).cast("long").alias("impressions"),
+        F.when(is_click(), 1).otherwise(0).cast("long").alias("clicks"),
         F.col("cost").cast("decimal(38,4)").alias("cost"),
         zero.alias("payment_attempts"), zero.alias("conversions"),
         F.lit(None).cast("decimal(38,2)").alias("revenue"),
@@ -67,8 +67,8 @@ def unified_rows(ads: DataFrame, payments: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("channel"), F.lit(None).cast("string").alias("country"),
         zero.alias("impressions"), zero.alias("clicks"), F.lit(None).cast("decimal(38,4)").alias("cost"),
         F.lit(1).cast("long").alias("payment_attempts"),
-        F.when(IS_SUCCESS, 1).otherwise(0).cast("long").alias("conversions"),
-        F.when(IS_SUCCESS, F.coalesce(F.col("amount"), F.lit(0))).otherwise(F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+        F.when(is_success(), 1).otherwise(0).cast("long").alias("conversions"),
+        F.when(is_success(), F.coalesce(F.col("amount"), F.lit(0))).otherwise(F.lit(0)).cast("decimal(38,2)").alias("revenue"),
     )
     return a.unionByName(p)
 
