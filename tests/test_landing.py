@@ -14,7 +14,7 @@ EMPTY_FILE = "landing/ad_event_log/dt=2025-10-23/batch-0000003.csv"
 
 # Made-up landing lines with the usual defects.
 LINES = [
-    (AD_FILE, 1, "﻿" + AD_HEADER + "\r"),
+    (AD_FILE, 1, "\ufeff" + AD_HEADER + "\r"),
     (AD_FILE, 2, "2025-10-20 10:00,2025-10-20,U1,C0000001,search,KR,impression,0.0100,mobile\r"),
     (AD_FILE, 3, '2025-10-20 10:01,2025-10-20,U2,C0000002,"display, native",KR,click,0.12345,mobile\r'),
     (AD_FILE, 4, "2025-10-20 10:02, 2025-10-19 ,U3,C0000003, search ,KR,view, 1.5 ,mobile\r"),
@@ -102,6 +102,27 @@ def test_read_landing_files_matches_lines(spark, scratch):
         with open(full, "a", encoding="utf-8", newline="") as fh:
             fh.write(text + "\n")
     got = landing.read_landing_files(spark, os.path.join(scratch, "landing"))
-    expected = lines_df(spark)
+    # The file reader drops a leading byte-order mark.
+    expected = lines_df(spark).withColumn("line", F.regexp_replace("line", "^\ufeff", ""))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     assert got.where(F.col("line_no") == 1).count() == 4
+    same = landing.verdicts(landing.judged_lines(got)).exceptAll(landing.verdicts(landing.judged_lines(lines_df(spark))))
+    assert same.count() == 0
+
+
+def test_line_numbers_across_file_splits(spark, scratch):
+    path = os.path.join(scratch, "landing", "ad_event_log", "dt=2025-10-20", "big.csv")
+    os.makedirs(os.path.dirname(path))
+    texts = [AD_HEADER] + [f"2025-10-20 10:00,2025-10-20,U{i},C1,search,KR,click,0.{i % 10},mobile" for i in range(3000)]
+    texts[17] = ""
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write("\n".join(texts) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        got = landing.read_landing_files(spark, os.path.join(scratch, "landing"))
+        assert got.rdd.getNumPartitions() >= 1
+        rows = {r.line_no: r.line for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert rows == {i + 1: t for i, t in enumerate(texts)}
