@@ -9,27 +9,32 @@ from ..operators import changes, context, quality, reconcile, requests, sessions
 from ..schemas import AD_EVENT_LOG, AD_EVENT_SCHEMA, PAYMENT_LOG, PAYMENT_SCHEMA
 from ..sources.logs import read_logs, read_table
 from ..sources.store import Workspace
-from .mart_jobs import lenient_mart
+from .mart_jobs import lenient_mart, stored_lenient_mart
 
 
 def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "insight_requests")
 
 
+def _mart_once(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    return stored_lenient_mart(spark, Workspace(spark, name), base_dir)
+
+
 def period_labels(spark: SparkSession, base_dir: str) -> DataFrame:
-    return requests.period_labels(_requests(spark, base_dir), lenient_mart(spark, base_dir))
+    return requests.period_labels(_requests(spark, base_dir), _mart_once(spark, base_dir, "requests"))
 
 
 def request_kpi_cards(spark: SparkSession, base_dir: str) -> DataFrame:
-    return requests.request_kpi_cards(_requests(spark, base_dir), lenient_mart(spark, base_dir))
+    return requests.request_kpi_cards(_requests(spark, base_dir), _mart_once(spark, base_dir, "requests"))
 
 
 def request_daily_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return requests.request_daily_trend(_requests(spark, base_dir), lenient_mart(spark, base_dir))
+    return requests.request_daily_trend(_requests(spark, base_dir), _mart_once(spark, base_dir, "requests"))
 
 
 def insight_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
-    return requests.insight_payloads(_requests(spark, base_dir), lenient_mart(spark, base_dir))
+    """Per saved dashboard state, the nested payload a report is written from."""
+    return requests.insight_payloads(_requests(spark, base_dir), _mart_once(spark, base_dir, "payloads"))
 
 
 # --- day-over-day changes ----------------------------------------------------
@@ -78,9 +83,8 @@ def diagnose_patterns_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_llm_context(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per campaign: whole-mart summary, ten largest anomalies, all patterns."""
-    ws = Workspace(spark, "context")
     # The mart feeds three branches; keep one copy instead of rebuilding it three times.
-    m = ws.write_parquet(lenient_mart(spark, base_dir), "mart")
+    m = _mart_once(spark, base_dir, "context")
     wide = changes.kpi_changes_wide(m, "campaign")
     anomalies = changes.detect_anomaly(changes.kpi_changes(m, "campaign"))
     patterns = changes.diagnose(wide, "campaign_id")

@@ -24,6 +24,16 @@ def lenient_mart(spark: SparkSession, base_dir: str, at: str | None = None) -> D
     return mart_ops.daily_campaign_kpi(ads, payments, at or build_time(), on_overflow="null")
 
 
+def stored_lenient_mart(spark: SparkSession, ws: Workspace, base_dir: str) -> DataFrame:
+    """Build the lenient mart once into the run folder and read it from there.
+
+    Jobs that read the mart several times (per-request slices, payloads,
+    context) use this instead of letting every branch rebuild it from the
+    logs; the mart is far smaller than the logs it summarises.
+    """
+    return ws.write_parquet(lenient_mart(spark, base_dir), "mart")
+
+
 def build_mart(spark: SparkSession, ws: Workspace, ads: DataFrame, payments: DataFrame,
                on_overflow: str = "fail", at: str | None = None) -> DataFrame:
     """Build the mart, replace the stored mart with it and return the stored table."""
