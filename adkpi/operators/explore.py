@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ratios import safe_ratio
-from ..schemas import MART_KEY
 
 ALL = "(ALL)"
 
@@ -231,7 +230,6 @@ def _as_date(value):
 
 __all__ = [
     "ALL",
-    "MART_KEY",
     "filter_date_range",
     "filter_dimensions",
     "detail_table",
