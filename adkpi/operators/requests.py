@@ -76,12 +76,23 @@ def request_dates(requests: DataFrame, mart: DataFrame) -> DataFrame:
     return p.select("request_id", "channel", "campaign", "country", F.explode(days).alias("date"))
 
 
-def rolled_up(mart: DataFrame) -> DataFrame:
-    """Per date, the five sums over every combination of filtered dimensions."""
+def needed_patterns(requests: DataFrame, grouped: set[str] | None = None) -> list[int]:
+    """The distinct filter patterns (at most eight small ints) the requests use."""
+    cols = {name: F.col(name) for name, _ in DIMENSIONS}
+    return sorted(r[0] for r in requests.select(_pattern(cols, grouped)).distinct().collect())
+
+
+def rolled_up(mart: DataFrame, patterns: list[int] | None = None) -> DataFrame:
+    """Per date, the five sums over each needed combination of filtered dimensions.
+
+    ``patterns`` are grouping ids (bit set = dimension not filtered); by
+    default all eight.  Each pattern costs one copy of every mart row in the
+    expansion before partial aggregation, so callers pass only the ones their
+    requests use.
+    """
     dims = [c for _, c in DIMENSIONS]
-    sets = []
-    for mask in range(8):
-        sets.append(["date"] + [c for (name, c) in DIMENSIONS if not (mask & _BITS[name])])
+    masks = list(range(8)) if patterns is None else (list(patterns) or [7])
+    sets = [["date"] + [c for (name, c) in DIMENSIONS if not (mask & _BITS[name])] for mask in masks]
     return (
         mart.where(F.col("date").isNotNull())
         .groupingSets(sets, "date", *dims)
@@ -134,7 +145,7 @@ def _rates() -> list[Column]:
 
 def request_summaries(requests: DataFrame, mart: DataFrame) -> DataFrame:
     """Per request: the five sums and three rates of its slice (zeros when empty)."""
-    matched = _match(request_dates(requests, mart), rolled_up(mart))
+    matched = _match(request_dates(requests, mart), rolled_up(mart, needed_patterns(requests)))
     per_request = matched.groupBy("request_id").agg(*_sums())
     ids = requests.select("request_id")
     return ids.join(per_request, "request_id", "left").select(
@@ -153,7 +164,7 @@ def request_kpi_cards(requests: DataFrame, mart: DataFrame) -> DataFrame:
 
 def request_daily_trend(requests: DataFrame, mart: DataFrame) -> DataFrame:
     """Per request and date present in its slice: sums and rates of that day."""
-    matched = _match(request_dates(requests, mart), rolled_up(mart))
+    matched = _match(request_dates(requests, mart), rolled_up(mart, needed_patterns(requests)))
     return (
         matched.groupBy("request_id", "date")
         .agg(*_sums())
@@ -169,7 +180,8 @@ def request_breakdown(requests: DataFrame, mart: DataFrame, dimension: str, n: i
     values are left out.
     """
     column = dict(DIMENSIONS)[dimension]
-    matched = _match(request_dates(requests, mart), rolled_up(mart), grouped={dimension})
+    cube = rolled_up(mart, needed_patterns(requests, {dimension}))
+    matched = _match(request_dates(requests, mart), cube, grouped={dimension})
     per_value = (
         matched.where(F.col(column).isNotNull())
         .groupBy("request_id", column)
