@@ -126,11 +126,22 @@ class CampaignDayStore:
         return rows
 
     def apply(self, sums: DataFrame, at: str) -> None:
-        """Fold one micro-batch of absolute sums into the stores."""
-        sums = sums.checkpoint(eager=True)
+        """Fold one micro-batch of absolute sums into the stores.
+
+        The batch is cached because several writes read it; a lost executor
+        recomputes it from the stream's own state.  Rows that replace the
+        partitions they were read from are checkpointed first.
+        """
+        sums = sums.persist()
+        try:
+            self._apply(sums, at)
+        finally:
+            sums.unpersist()
+
+    def _apply(self, sums: DataFrame, at: str) -> None:
         ad_up = sums.where(F.col("source") == "ad").select(*AD_AGG_SCHEMA.fieldNames())
         pay_up = sums.where(F.col("source") == "payment").select(*PAY_AGG_SCHEMA.fieldNames())
-        touched = sums.select(*CAMPAIGN_DAY).distinct().checkpoint(eager=True)
+        touched = sums.select(*CAMPAIGN_DAY).distinct()
         dates = touched.select("date").distinct()
         ads = self._replace("ad_sums", AD_AGG_SCHEMA, self._read("ad_sums", AD_AGG_SCHEMA), ad_up, MART_KEY, dates)
         pays = self._replace("payment_sums", PAY_AGG_SCHEMA, self._read("payment_sums", PAY_AGG_SCHEMA), pay_up,
