@@ -8,8 +8,8 @@ set, because no row may be dropped for lateness (the state is one row per
 mart key, the size of the mart itself).
 
 Each micro-batch hands ``foreachBatch`` the *absolute* current sums of the
-keys it changed.  The batch writer replaces those keys in two stored
-aggregate tables (ads by four keys, payments by campaign-day), recomputes
+keys it changed.  The batch writer replaces those keys in a stored table of
+running sums (ads by four keys, payments by campaign-day), recomputes
 the mart rows of the touched campaign-days and replaces them; optionally it
 recomputes the anomaly alerts of the touched campaigns on those dates and
 the day after.  Every store is partitioned by date and rewritten only for
@@ -34,14 +34,13 @@ from ..sources.store import build_time, shared_dir
 
 _AGG_COLUMNS = ["impressions", "clicks", "cost", "payment_attempts", "conversions", "revenue"]
 
-AD_AGG_SCHEMA = T.StructType(
-    [MART_SCHEMA[k] for k in MART_KEY]
+SUMS_KEY = ["source", *MART_KEY]
+SUMS_SCHEMA = T.StructType(
+    [T.StructField("source", T.StringType())]
+    + [MART_SCHEMA[k] for k in MART_KEY]
     + [T.StructField("impressions", T.LongType()), T.StructField("clicks", T.LongType()),
-       T.StructField("cost", T.DecimalType(38, 4))]
-)
-PAY_AGG_SCHEMA = T.StructType(
-    [MART_SCHEMA[k] for k in CAMPAIGN_DAY]
-    + [T.StructField("payment_attempts", T.LongType()), T.StructField("conversions", T.LongType()),
+       T.StructField("cost", T.DecimalType(38, 4)),
+       T.StructField("payment_attempts", T.LongType()), T.StructField("conversions", T.LongType()),
        T.StructField("revenue", T.DecimalType(38, 2))]
 )
 ALERT_SCHEMA = T.StructType(
@@ -94,7 +93,7 @@ def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]):
 
 
 class CampaignDayStore:
-    """Date-partitioned stores of ad sums, payment sums, the mart and the alerts."""
+    """Date-partitioned stores of the running sums (both logs), the mart and the alerts."""
 
     def __init__(self, spark: SparkSession, root: str, with_alerts: bool = False):
         self.spark = spark
@@ -139,15 +138,14 @@ class CampaignDayStore:
             sums.unpersist()
 
     def _apply(self, sums: DataFrame, at: str) -> None:
-        ad_up = sums.where(F.col("source") == "ad").select(*AD_AGG_SCHEMA.fieldNames())
-        pay_up = sums.where(F.col("source") == "payment").select(*PAY_AGG_SCHEMA.fieldNames())
         touched = sums.select(*CAMPAIGN_DAY).distinct()
         dates = touched.select("date").distinct()
-        ads = self._replace("ad_sums", AD_AGG_SCHEMA, self._read("ad_sums", AD_AGG_SCHEMA), ad_up, MART_KEY, dates)
-        pays = self._replace("payment_sums", PAY_AGG_SCHEMA, self._read("payment_sums", PAY_AGG_SCHEMA), pay_up,
-                             CAMPAIGN_DAY, dates)
-        ad_t = ads.join(touched, _null_safe(ads, touched, CAMPAIGN_DAY), "left_semi")
-        pay_t = pays.join(touched, _null_safe(pays, touched, CAMPAIGN_DAY), "left_semi")
+        stored = self._replace("sums", SUMS_SCHEMA, self._read("sums", SUMS_SCHEMA), sums, SUMS_KEY, dates)
+        of_touched = stored.join(touched, _null_safe(stored, touched, CAMPAIGN_DAY), "left_semi")
+        ad_t = of_touched.where(F.col("source") == "ad").select(*MART_KEY, "impressions", "clicks", "cost")
+        pay_t = of_touched.where(F.col("source") == "payment").select(
+            *CAMPAIGN_DAY, "payment_attempts", "conversions", "revenue"
+        )
         joined = join_ad_payments(ad_t, pay_t)
         measures = joined.select(
             *MART_KEY, "impressions", "clicks", "payment_attempts", "conversions", "revenue", "cost",
