@@ -37,22 +37,18 @@ CSV_READ_OPTIONS = {
 def write_partitioned(df: DataFrame, path: str, dates: list | None = None) -> None:
     """Store ``df`` partitioned by ``date``; with ``dates``, replace only those dates.
 
-    NULL dates get a partition of their own.  The rows of the chosen dates are
-    written with dynamic partition overwrite, so every other date is left as
-    it is.  A ``rebalance`` hint lets adaptive execution split a heavy date
-    over several tasks and merge light ones instead of one task per date.
+    Without ``dates`` this is a first write and refuses a folder that already
+    exists.  With ``dates``, the rows of those dates are written with dynamic
+    partition overwrite, so exactly those dates are replaced and every other
+    date is left as it is.  NULL dates get a partition of their own.  A
+    ``rebalance`` hint lets adaptive execution split a heavy date over several
+    tasks and merge light ones instead of one task per date.
     """
-    rows = df
-    if dates is not None:
-        wanted = [d if isinstance(d, _dt.date) else _dt.date.fromisoformat(str(d)) for d in dates]
-        rows = df.where(F.col("date").isin(*wanted))
-    (
-        rows.hint("rebalance", "date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if dates is not None else "static")
-        .partitionBy("date")
-        .parquet(path)
-    )
+    if dates is None:
+        df.hint("rebalance", "date").write.mode("errorifexists").partitionBy("date").parquet(path)
+        return
+    wanted = [d if isinstance(d, _dt.date) else _dt.date.fromisoformat(str(d)) for d in dates]
+    replace_partitions(df.where(F.col("date").isin(*wanted)), path)
 
 
 def replace_partitions(rows: DataFrame, path: str) -> None:
