@@ -100,9 +100,12 @@ def join_ad_payments(ad: DataFrame, pay: DataFrame) -> DataFrame:
     )
 
 
-def mart_measures(ads: DataFrame, payments: DataFrame) -> DataFrame:
-    """Mart rows before storing: counts, exact money sums and unrounded double ratios."""
-    joined = join_ad_payments(ad_daily(ads), pay_daily(payments))
+def measures(ad: DataFrame, pay: DataFrame) -> DataFrame:
+    """Mart rows before storing, from ad sums by four keys and payment sums by campaign-day.
+
+    Counts, exact money sums and the four unrounded double ratios.
+    """
+    joined = join_ad_payments(ad, pay)
     return joined.select(
         *MART_KEY,
         "impressions",
@@ -118,6 +121,11 @@ def mart_measures(ads: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def mart_measures(ads: DataFrame, payments: DataFrame) -> DataFrame:
+    """Mart rows before storing, straight from the two logs."""
+    return measures(ad_daily(ads), pay_daily(payments))
+
+
 def updated_at_literal(at: str) -> Column:
     """One build time, as ``timestamp_ntz``, shared by every row of a build."""
     return F.lit(at).cast("timestamp_ntz")

@@ -26,8 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import changes
-from ..operators.mart import is_click, is_impression, is_success, join_ad_payments, store_mart
-from ..functions.ratios import conversion_rate, ctr, payment_success_rate, roas
+from ..operators.mart import is_click, is_impression, is_success, measures, store_mart
 from ..schemas import AD_EVENT_SCHEMA, CAMPAIGN_DAY, MART_KEY, MART_SCHEMA, PAYMENT_SCHEMA
 from ..sources.exports import read_partitioned, replace_partitions
 from ..sources.store import build_time, shared_dir
@@ -146,15 +145,7 @@ class CampaignDayStore:
         pay_t = of_touched.where(F.col("source") == "payment").select(
             *CAMPAIGN_DAY, "payment_attempts", "conversions", "revenue"
         )
-        joined = join_ad_payments(ad_t, pay_t)
-        measures = joined.select(
-            *MART_KEY, "impressions", "clicks", "payment_attempts", "conversions", "revenue", "cost",
-            ctr("clicks", "impressions").alias("ctr"),
-            payment_success_rate("conversions", "payment_attempts").alias("payment_success_rate"),
-            conversion_rate("conversions", "clicks").alias("conversion_rate"),
-            roas("revenue", "cost").alias("roas"),
-        )
-        fresh = store_mart(measures, at, on_overflow="null")
+        fresh = store_mart(measures(ad_t, pay_t), at, on_overflow="null")
         mart_now = self.mart()
         mart_rows = mart_now.join(dates, mart_now["date"].eqNullSafe(dates["date"]), "left_semi")
         kept = mart_rows.join(touched, _null_safe(mart_rows, touched, CAMPAIGN_DAY), "left_anti")
