@@ -84,7 +84,7 @@ def dimension_values(mart: DataFrame) -> DataFrame:
         )
         parts = part if parts is None else parts.unionByName(part)
     w = Window.partitionBy("dimension").orderBy(F.col("value").asc())
-    return parts.withColumn("position", F.row_number().over(w).cast("int"))
+    return parts.withColumn("position", F.row_number().over(w).cast("int")).orderBy("dimension", "position")
 
 
 # --- totals ------------------------------------------------------------------
@@ -160,7 +160,7 @@ def top_by(slice_: DataFrame, key: str, n: int = 10) -> DataFrame:
         "cost",
         "clicks",
         "conversions",
-    )
+    ).orderBy("rank")
 
 
 def top_campaigns_by_roas(mart: DataFrame, day, n: int = 10) -> DataFrame:
@@ -189,7 +189,7 @@ def top_campaigns_by_roas(mart: DataFrame, day, n: int = 10) -> DataFrame:
         "revenue",
         "cost",
         "roas",
-    )
+    ).orderBy("rank")
 
 
 def number_in_display_order(mart: DataFrame) -> DataFrame:
@@ -216,10 +216,12 @@ def number_in_display_order(mart: DataFrame) -> DataFrame:
     )
     numbered = mart.withColumn("_within", F.row_number().over(within))
     joined = numbered.join(F.broadcast(offsets), numbered["date"].eqNullSafe(offsets["date"]), "left")
-    return joined.select(
+    out = joined.select(
         (F.coalesce(offsets["_offset"], F.lit(0)) + F.col("_within")).cast("bigint").alias("row_number"),
         *[numbered[c] for c in mart.columns],
     )
+    # Deliver in that order too: a range-partitioned sort on one bigint.
+    return out.orderBy("row_number")
 
 
 def _as_date(value):
