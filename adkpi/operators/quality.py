@@ -50,7 +50,12 @@ def _unpivot(spark_df: DataFrame, log: str, rules: list[str]) -> DataFrame:
 
 
 def log_quality(df: DataFrame, log: str) -> DataFrame:
-    """Eight rule counts for one typed log; rows are counted independently per rule."""
+    """Eight rule counts for one typed log; rows are counted independently per rule.
+
+    The log is grouped once on all its columns (partial aggregation on the
+    map side), and each rule is counted on those groups weighted by their
+    number of copies, so one shuffle serves all eight rules.
+    """
     schema = df.schema
     columns = schema.fieldNames()
     texts = text_columns(schema)
@@ -66,14 +71,13 @@ def log_quality(df: DataFrame, log: str) -> DataFrame:
         "unknown_value": F.col(flag_col).isNotNull() & ~F.col(flag_col).isin(*flag_values),
         "empty_text": _any(F.col(c) == F.lit("") for c in texts),
     }
-    counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules.items()])
-    repeated = (
-        df.groupBy(*columns)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("repeated_row"))
-    )
-    wide = counts.unionByName(repeated, allowMissingColumns=True).agg(
-        *[F.max(r).alias(r) for r in LOG_RULES]
+    # One pass: group identical rows (NULL equal to NULL), then count every rule
+    # on the groups weighted by their copies; repeats are the copies beyond one.
+    groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    wide = groups.agg(
+        *[F.coalesce(F.sum(F.when(F.coalesce(cond, F.lit(False)), F.col("_n"))), F.lit(0)).alias(name)
+          for name, cond in rules.items()],
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("repeated_row"),
     )
     return _unpivot(wide, log, LOG_RULES)
 
@@ -122,17 +126,24 @@ MART_CHECKS = ["key_unique", "impressions_total", "clicks_total", "cost_total",
 
 
 def mart_invariant_checks(mart: DataFrame, ads: DataFrame) -> DataFrame:
-    """Five laws of a built mart against the ad log, one row each."""
-    excess = (
-        mart.groupBy(*MART_KEY)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("key_unique"))
+    """Five laws of a built mart against the ad log, one row each.
+
+    The mart is read once: grouped on its key (NULL equal to NULL) with the
+    sums each law needs, then totalled; the ad log is read once for its totals.
+    """
+    groups = mart.groupBy(*MART_KEY).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("impressions").alias("_imp"),
+        F.sum("clicks").alias("_clk"),
+        F.sum("cost").alias("_cost"),
+        F.count_if(F.col("conversions") > F.col("payment_attempts")).alias("_over"),
     )
-    mart_tot = mart.agg(
-        F.coalesce(F.sum("impressions"), F.lit(0)).alias("m_imp"),
-        F.coalesce(F.sum("clicks"), F.lit(0)).alias("m_clk"),
-        F.sum("cost").alias("m_cost"),
-        F.count_if(F.col("conversions") > F.col("payment_attempts")).alias("conversions_within_attempts"),
+    mart_tot = groups.agg(
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("key_unique"),
+        F.coalesce(F.sum("_imp"), F.lit(0)).alias("m_imp"),
+        F.coalesce(F.sum("_clk"), F.lit(0)).alias("m_clk"),
+        F.sum("_cost").alias("m_cost"),
+        F.coalesce(F.sum("_over"), F.lit(0)).alias("conversions_within_attempts"),
     )
     ad_tot = ads.agg(
         F.count_if(F.col("event_type") == "impression").alias("a_imp"),
@@ -141,14 +152,8 @@ def mart_invariant_checks(mart: DataFrame, ads: DataFrame) -> DataFrame:
     )
     wide = (
         mart_tot.unionByName(ad_tot, allowMissingColumns=True)
-        .unionByName(excess, allowMissingColumns=True)
-        .agg(
-            F.max("key_unique").alias("key_unique"),
-            F.max("m_imp").alias("m_imp"), F.max("a_imp").alias("a_imp"),
-            F.max("m_clk").alias("m_clk"), F.max("a_clk").alias("a_clk"),
-            F.max("m_cost").alias("m_cost"), F.max("a_cost").alias("a_cost"),
-            F.max("conversions_within_attempts").alias("conversions_within_attempts"),
-        )
+        .agg(*[F.max(c).alias(c) for c in
+               ["key_unique", "m_imp", "a_imp", "m_clk", "a_clk", "m_cost", "a_cost", "conversions_within_attempts"]])
     )
     values = {
         "key_unique": F.col("key_unique"),
