@@ -4,7 +4,8 @@ A request names a period and up to three single-value filters; ``(ALL)`` or
 NULL turns a filter off and a NULL bound means the mart's first or last
 date.  Instead of filtering the mart once per request (or pairing every
 request with every mart row), the mart is rolled up once per date over the
-eight filter patterns (``GROUPING SETS``), each request is expanded to the
+filter patterns the requests use (``GROUPING SETS``, at most eight), each
+request is expanded to the
 dates of its period clipped to the mart's dates, and the two meet in an
 equi-join on ``(date, pattern, filter values)``: each request-date matches at
 most one rolled-up row.

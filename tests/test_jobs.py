@@ -72,3 +72,26 @@ def test_quarantine_load_appends_accepted_rows(spark, sf001):
     data = lines.where((F.col("line_no") > 1) & (F.regexp_replace("line", "\r$", "") != ""))
     assert counts[True] + counts[False] == data.count()
     assert verdicts.select("file_path", "line_no").distinct().count() == data.count()
+
+
+def test_resumable_load_survives_a_stop_inside_a_file(spark):
+    from .test_landing import LINES
+
+    lines = spark.createDataFrame(LINES, landing.LINES_SCHEMA)
+    ws = Workspace(spark, "resume-test")
+    store = ws.path("raw")
+    landing_jobs.resumable_load(spark, lines, store, batches=3, max_batches=1)
+    recorded = {r.file_path for r in spark.read.parquet(f"{store}/_loaded_files").collect()}
+    pending = [f for f in {r[0] for r in LINES} if f not in recorded]
+    assert pending
+    # A stopped run left half of a pending file's lines behind, unrecorded.
+    half = landing.stored_lines(landing.judged_lines(lines.where(F.col("file_path") == pending[0])))
+    half = half.where(F.col("line_no") % 2 == 0).withColumn("source_file", F.col("file_path"))
+    half.write.mode("append").partitionBy("source_file").parquet(f"{store}/lines")
+    assert landing_jobs.loaded_rows(spark, store).where(F.col("file_path") == pending[0]).count() == 0
+    for _ in range(2):
+        loaded = landing_jobs.resumable_load(spark, lines, store, batches=3)
+    expected = landing.verdicts(landing.judged_lines(lines)).where("accepted").select("file_path", "line_no", "log")
+    assert loaded.exceptAll(expected).count() == 0 and expected.exceptAll(loaded).count() == 0
+    ads = landing_jobs.loaded_log(spark, store, AD_EVENT_LOG)
+    assert ads.count() == expected.where(F.col("log") == AD_EVENT_LOG).count()
