@@ -95,3 +95,18 @@ def test_resumable_load_survives_a_stop_inside_a_file(spark):
     assert loaded.exceptAll(expected).count() == 0 and expected.exceptAll(loaded).count() == 0
     ads = landing_jobs.loaded_log(spark, store, AD_EVENT_LOG)
     assert ads.count() == expected.where(F.col("log") == AD_EVENT_LOG).count()
+
+
+def test_load_csv_files_from_disk(spark, scratch):
+    import os
+
+    for path, _, text in CLEAN:
+        full = os.path.join(scratch, path)
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with open(full, "a", encoding="utf-8", newline="") as fh:
+            fh.write(text + "\r\n")
+    ws = Workspace(spark, "csv-files-test")
+    create_tables(spark, ws)
+    ads = landing_jobs.load_csv_files(spark, ws, os.path.join(scratch, "landing"), AD_EVENT_LOG)
+    pays = landing_jobs.load_csv_files(spark, ws, os.path.join(scratch, "landing"), PAYMENT_LOG)
+    assert ads.count() == 3 and pays.count() == 1 and pays.first().fail_reason is None
