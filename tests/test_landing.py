@@ -126,3 +126,10 @@ def test_line_numbers_across_file_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert rows == {i + 1: t for i, t in enumerate(texts)}
+
+
+def test_quality_by_file_sums_to_totals(spark):
+    lines = lines_df(spark)
+    by_file = landing.quality_by_file(lines)
+    assert by_file.where(F.col("file_path") == BAD_FILE).where("rule = 'bad_header'").first().violations == 1
+    assert landing.total_quality(by_file).exceptAll(landing.quality_checks(lines)).count() == 0
