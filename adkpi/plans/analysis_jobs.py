@@ -21,14 +21,17 @@ def _mart_once(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def period_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each saved request's effective period as yyyy-MM-dd text (NULL bounds become the mart's first/last date)."""
     return requests.period_labels(_requests(spark, base_dir), _mart_once(spark, base_dir, "requests"))
 
 
 def request_kpi_cards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five headline cards of every saved request's slice, zeros for an empty slice."""
     return requests.request_kpi_cards(_requests(spark, base_dir), _mart_once(spark, base_dir, "requests"))
 
 
 def request_daily_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per saved request and date present in its slice: sums and rates of that day."""
     return requests.request_daily_trend(_requests(spark, base_dir), _mart_once(spark, base_dir, "requests"))
 
 
@@ -41,14 +44,17 @@ def insight_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def kpi_changes_by_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Day-over-day value, previous value and change rate of ten KPIs per campaign."""
     return changes.kpi_changes(lenient_mart(spark, base_dir), "campaign")
 
 
 def kpi_changes_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Day-over-day changes of ten KPIs per channel, payments once per campaign-day."""
     return changes.kpi_changes(lenient_mart(spark, base_dir), "channel")
 
 
 def kpi_changes_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Day-over-day changes of ten business-wide KPIs (key 'all')."""
     return changes.kpi_changes(lenient_mart(spark, base_dir), "date")
 
 
@@ -60,23 +66,28 @@ def _anomalies(spark: SparkSession, base_dir: str, by: str) -> DataFrame:
 
 
 def detect_anomaly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Campaign-day KPI changes of 30% or more either way, written as anomaly candidates."""
     return _anomalies(spark, base_dir, "campaign")
 
 
 def detect_anomaly_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Channel-day KPI changes of 30% or more either way, written as anomaly candidates."""
     return _anomalies(spark, base_dir, "channel")
 
 
 def detect_anomaly_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Business-wide daily KPI changes of 30% or more either way, written as anomaly candidates."""
     return _anomalies(spark, base_dir, "date")
 
 
 def diagnose_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Campaign-days matching the payment-failure, weak-conversion or cost-inefficiency rules."""
     wide = changes.kpi_changes_wide(lenient_mart(spark, base_dir), "campaign")
     return changes.diagnose(wide, "campaign_id")
 
 
 def diagnose_patterns_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which the business as a whole matches one of the three cause rules."""
     wide = changes.kpi_changes_wide(lenient_mart(spark, base_dir), "date")
     return changes.diagnose(wide, None)
 
@@ -95,26 +106,31 @@ def build_llm_context(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sessionize(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions of each user's ad events per campaign and date, split at gaps over 30 minutes."""
     ads, _ = read_logs(spark, base_dir)
     return sessions.sessionize(ads)
 
 
 def orphan_payment_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payment campaign-days that no ad row matches, so the mart loses them."""
     ads, payments = read_logs(spark, base_dir)
     return reconcile.orphan_payment_groups(ads, payments)
 
 
 def revenue_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per date: log revenue, mart revenue, lost orphan revenue and fan-out excess."""
     ads, payments = read_logs(spark, base_dir)
     return reconcile.revenue_reconciliation(ads, payments, lenient_mart(spark, base_dir))
 
 
 def duplicate_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order ids on several payment rows: retries and exact repeats counted again by the mart."""
     _, payments = read_logs(spark, base_dir)
     return reconcile.duplicate_orders(payments)
 
 
 def log_quality_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Null, format, range, domain and repetition counts in both typed logs (16 rows)."""
     ads, payments = read_logs(spark, base_dir)
     return quality.log_quality_checks(ads, payments)
 
@@ -129,5 +145,6 @@ def validate_schema(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mart_invariant_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The mart's five laws against the ad log: unique key, matching totals, conversions within attempts."""
     ads, _ = read_logs(spark, base_dir)
     return quality.mart_invariant_checks(lenient_mart(spark, base_dir), ads)

@@ -70,6 +70,7 @@ def campaign_day_payments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ratio_overflow_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mart rows and ratios too large for decimal(12,6), which make the faithful build fail."""
     ads, payments = read_logs(spark, base_dir)
     return mart_ops.ratio_overflow_rows(ads, payments)
 
@@ -93,14 +94,17 @@ def _slice(mart: DataFrame) -> DataFrame:
 
 
 def date_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last business date of the unfiltered mart."""
     return explore.date_bounds(lenient_mart(spark, base_dir))
 
 
 def dimension_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sorted distinct channels, campaigns and countries of the mart, the filter choices."""
     return explore.dimension_values(lenient_mart(spark, base_dir))
 
 
 def detail_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mart rows of the example dashboard state: two weeks of search traffic in Korea."""
     return _slice(lenient_mart(spark, base_dir))
 
 
@@ -125,6 +129,7 @@ def format_kpi_cards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def period_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five sums and three rates of the example dashboard slice in one row."""
     return explore.period_summary(_slice(lenient_mart(spark, base_dir)))
 
 
@@ -133,15 +138,18 @@ TREND_CAMPAIGN = "C0000001"
 
 
 def daily_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily revenue, cost, volume and rates of one campaign, recomputed from daily sums."""
     m = lenient_mart(spark, base_dir)
     return explore.daily_trend(explore.filter_dimensions(m, campaign=TREND_CAMPAIGN))
 
 
 def top_by_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten campaigns with the highest revenue over the dated mart."""
     return explore.top_by(explore.filter_date_range(lenient_mart(spark, base_dir)), "campaign_id")
 
 
 def top_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten channels with the highest revenue over the dated mart."""
     return explore.top_by(explore.filter_date_range(lenient_mart(spark, base_dir)), "channel")
 
 
@@ -156,4 +164,5 @@ ROAS_DAY = "2025-10-15"
 
 
 def top_campaigns_by_roas(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten campaigns with the highest return on ad spend on one day."""
     return explore.top_campaigns_by_roas(lenient_mart(spark, base_dir), ROAS_DAY, n=10)
