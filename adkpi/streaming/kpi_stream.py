@@ -183,6 +183,22 @@ class CampaignDayStore:
         empty.write.mode("overwrite").parquet(f"{self.path('alerts')}/date={day.isoformat()}")
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A session for running a stateful stream, sized for its state.
+
+    A stateful aggregation fixes its number of state partitions when the
+    stream first starts (from ``spark.sql.shuffle.partitions``) and adaptive
+    execution cannot merge them later, so every micro-batch pays for each of
+    them.  The state here is one row per mart key, so it gets its own count
+    (default: the cluster's default parallelism) in a new session that shares
+    the caller's cluster and catalog but not its settings.
+    """
+    session = spark.newSession()
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", str(n))
+    return session
+
+
 def start_kpi_stream(
     spark: SparkSession,
     ads: DataFrame,

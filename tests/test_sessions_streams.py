@@ -39,18 +39,21 @@ def test_kpi_stream_matches_batch_with_restart(spark):
     ads, pays = ads_from_csv(spark, EDGE_ADS), payments_from_csv(spark, EDGE_PAYMENTS)
     ws = Workspace(spark, "stream-test")
     ads_in, pay_in = ws.path("in", "ads"), ws.path("in", "pays")
-    store = kpi_stream.CampaignDayStore(spark, ws.path("store"), with_alerts=True)
+    session = kpi_stream.stream_session(spark, state_partitions=4)
+    store = kpi_stream.CampaignDayStore(session, ws.path("store"), with_alerts=True)
     first_a, first_p = F.col("event_time") < "2024-03-01 09:03", F.col("payment_time") < "2024-03-01 10:02"
     for a_cond, p_cond in ((first_a, first_p), (~first_a, ~first_p)):
         ads.where(a_cond).repartition(2).write.mode("append").parquet(ads_in)
         pays.where(p_cond).repartition(2).write.mode("append").parquet(pay_in)
-        a, p = kpi_stream.log_streams(spark, ads_in, pay_in, files_per_batch=1)
-        kpi_stream.start_kpi_stream(spark, a, p, store, ws.path("checkpoint")).awaitTermination()
+        a, p = kpi_stream.log_streams(session, ads_in, pay_in, files_per_batch=1)
+        kpi_stream.start_kpi_stream(session, a, p, store, ws.path("checkpoint")).awaitTermination()
     batch = mart_ops.daily_campaign_kpi(ads, pays, "2024-03-09 00:00:00", "null").drop("updated_at")
     streamed = store.mart().drop("updated_at")
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     alerts = changes.detect_anomaly(changes.kpi_changes(store.mart(), "campaign"))
     assert store.alerts().exceptAll(alerts).count() == 0 and alerts.exceptAll(store.alerts()).count() == 0
+    assert session.conf.get("spark.sql.shuffle.partitions") == "4"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_quality_stream_matches_batch_in_any_order(spark):
