@@ -83,6 +83,17 @@ def needed_patterns(requests: DataFrame, grouped: set[str] | None = None) -> lis
     return sorted(r[0] for r in requests.select(_pattern(cols, grouped)).distinct().collect())
 
 
+def needed_pattern_sets(requests: DataFrame, dimensions: list[str]) -> dict[str | None, list[int]]:
+    """``needed_patterns`` for the summary (key None) and each breakdown dimension, in one job."""
+    cols = {name: F.col(name) for name, _ in DIMENSIONS}
+    exprs = [_pattern(cols).alias("_all")] + [_pattern(cols, {d}).alias(f"_{d}") for d in dimensions]
+    rows = requests.select(*exprs).distinct().collect()
+    out: dict[str | None, list[int]] = {None: sorted({r["_all"] for r in rows})}
+    for d in dimensions:
+        out[d] = sorted({r[f"_{d}"] for r in rows})
+    return out
+
+
 def rolled_up(mart: DataFrame, patterns: list[int] | None = None) -> DataFrame:
     """Per date, the five sums over each needed combination of filtered dimensions.
 
@@ -144,9 +155,10 @@ def _rates() -> list[Column]:
     ]
 
 
-def request_summaries(requests: DataFrame, mart: DataFrame) -> DataFrame:
+def request_summaries(requests: DataFrame, mart: DataFrame, patterns: list[int] | None = None) -> DataFrame:
     """Per request: the five sums and three rates of its slice (zeros when empty)."""
-    matched = _match(request_dates(requests, mart), rolled_up(mart, needed_patterns(requests)))
+    patterns = needed_patterns(requests) if patterns is None else patterns
+    matched = _match(request_dates(requests, mart), rolled_up(mart, patterns))
     per_request = matched.groupBy("request_id").agg(*_sums())
     ids = requests.select("request_id")
     return ids.join(per_request, "request_id", "left").select(
@@ -173,7 +185,9 @@ def request_daily_trend(requests: DataFrame, mart: DataFrame) -> DataFrame:
     )
 
 
-def request_breakdown(requests: DataFrame, mart: DataFrame, dimension: str, n: int = 10) -> DataFrame:
+def request_breakdown(
+    requests: DataFrame, mart: DataFrame, dimension: str, n: int = 10, patterns: list[int] | None = None
+) -> DataFrame:
     """Per request, the ``n`` values of ``dimension`` with the highest revenue.
 
     Returns ``request_id`` and an array of structs (value, revenue, cost,
@@ -181,7 +195,8 @@ def request_breakdown(requests: DataFrame, mart: DataFrame, dimension: str, n: i
     values are left out.
     """
     column = dict(DIMENSIONS)[dimension]
-    cube = rolled_up(mart, needed_patterns(requests, {dimension}))
+    patterns = needed_patterns(requests, {dimension}) if patterns is None else patterns
+    cube = rolled_up(mart, patterns)
     matched = _match(request_dates(requests, mart), cube, grouped={dimension})
     per_value = (
         matched.where(F.col(column).isNotNull())
@@ -213,7 +228,8 @@ def request_breakdown(requests: DataFrame, mart: DataFrame, dimension: str, n: i
 def insight_payloads(requests: DataFrame, mart: DataFrame, n: int = 10) -> DataFrame:
     """One nested payload per request: period, filters, summary and three top-n lists."""
     labels = period_labels(requests, mart)
-    summaries = request_summaries(requests, mart)
+    sets = needed_pattern_sets(requests, [name for name, _ in DIMENSIONS])
+    summaries = request_summaries(requests, mart, sets[None])
     base = requests.select(
         "request_id",
         F.struct(
@@ -223,7 +239,7 @@ def insight_payloads(requests: DataFrame, mart: DataFrame, n: int = 10) -> DataF
     )
     out = base.join(labels, "request_id").join(summaries, "request_id")
     for name, column in DIMENSIONS:
-        b = request_breakdown(requests, mart, name, n)
+        b = request_breakdown(requests, mart, name, n, sets[name])
         out = out.join(b, "request_id", "left")
     empty = {
         name: F.array().cast(
