@@ -152,3 +152,29 @@ def diagnose(wide: DataFrame, key_name: str | None = "campaign_id") -> DataFrame
         F.explode(fired).alias("pattern"),
         *[F.col(f"{m}_change").alias(f"{m}_change") for m in EVIDENCE],
     )
+
+
+def campaign_funnel(mart: DataFrame) -> DataFrame:
+    """Per campaign over its dated rows: impressions -> clicks -> attempts -> conversions.
+
+    Ad counts sum the campaign's rows; payment figures are taken once per
+    campaign-day (not once per channel and country row) and then summed.
+    Each stage's rate is the next stage over this one, 0 without a base.
+    """
+    days = _campaign_days(mart.where(F.col("date").isNotNull() & F.col("campaign_id").isNotNull()), [])
+    totals = days.groupBy("campaign_id").agg(
+        *[F.sum(m).alias(m) for m in AD_MEASURES + PAYMENT_MEASURES]
+    )
+    return totals.select(
+        "campaign_id",
+        F.col("impressions").cast("bigint").alias("impressions"),
+        F.col("clicks").cast("bigint").alias("clicks"),
+        F.col("payment_attempts").cast("bigint").alias("payment_attempts"),
+        F.col("conversions").cast("bigint").alias("conversions"),
+        F.col("revenue").cast("decimal(38,2)").alias("revenue"),
+        F.col("cost").cast("decimal(38,4)").alias("cost"),
+        safe_ratio("clicks", "impressions").alias("click_rate"),
+        safe_ratio("payment_attempts", "clicks").alias("attempt_rate"),
+        safe_ratio("conversions", "payment_attempts").alias("success_rate"),
+        safe_ratio("conversions", "clicks").alias("conversion_rate"),
+    )

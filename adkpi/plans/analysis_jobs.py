@@ -92,6 +92,11 @@ def diagnose_patterns_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
     return changes.diagnose(wide, None)
 
 
+def campaign_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per campaign: impressions, clicks, payment attempts and conversions with stage rates."""
+    return changes.campaign_funnel(lenient_mart(spark, base_dir))
+
+
 def build_llm_context(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per campaign: whole-mart summary, ten largest anomalies, all patterns."""
     # The mart feeds three branches; keep one copy instead of rebuilding it three times.

@@ -166,3 +166,25 @@ def test_context_lists(spark):
                           key=lambda a: (-abs(a.change), a.date, a.metric))[:3]
         assert [(a.date, a.metric) for a in row.anomalies] == [(a.date, a.metric) for a in expected]
         assert row.patterns == sorted(row.patterns)
+
+
+def test_campaign_funnel_matches_brute_force(spark):
+    mart, rows = random_mart(spark)
+    got = {r.campaign_id: r for r in changes.campaign_funnel(mart).collect()}
+    per = {}
+    for r in rows:
+        if r[0] is None or r[1] is None:
+            continue
+        acc = per.setdefault(r[1], {"imp": 0, "clk": 0, "pay": {}})
+        acc["imp"] += r[4]
+        acc["clk"] += r[5]
+        acc["pay"][r[0]] = (r[7], r[8], r[10])
+    assert set(got) == set(per)
+    for camp, a in per.items():
+        att = sum(v[0] for v in a["pay"].values())
+        conv = sum(v[1] for v in a["pay"].values())
+        g = got[camp]
+        assert (g.impressions, g.clicks, g.payment_attempts, g.conversions) == (a["imp"], a["clk"], att, conv)
+        assert g.revenue == sum((v[2] for v in a["pay"].values()), Decimal(0))
+        assert g.attempt_rate == pytest.approx(att / a["clk"] if a["clk"] else 0.0)
+        assert g.success_rate == pytest.approx(conv / att if att else 0.0)
