@@ -15,7 +15,7 @@ import pyarrow as pa
 
 WHITE_SPACE = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 #: Bytes of text handled at once; the working arrays take about forty times as much.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -58,17 +58,17 @@ def _power_table(base: int, size: int) -> np.ndarray:
 
 
 class RangeHasher:
-    """Hashes of any byte ranges of one buffer, each in constant time.
+    """Hashes of any ranges of one buffer, each in constant time.
 
     Sums of byte codes times powers of an odd base, modulo 2**64: the hash of a
-    range does not depend on where it lies.
+    range does not depend on where it lies.  With ``coded``, ``data`` holds 64-bit
+    codes instead of bytes.
     """
 
-    def __init__(self, data: np.ndarray, fold_case: bool = False):
+    def __init__(self, data: np.ndarray, fold_case: bool = False, coded: bool = False):
         self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        codes = (_LOWER_CODE if fold_case else _EXACT_CODE)[data]
-        codes *= _power_table(_BASE, len(data))
-        np.cumsum(codes, out=self._sums[1:])
+        codes = data if coded else (_LOWER_CODE if fold_case else _EXACT_CODE)[data]
+        np.cumsum(codes * _power_table(_BASE, len(data)), out=self._sums[1:])
         self._back = _power_table(_BASE_INVERSE, len(data) + 1)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
