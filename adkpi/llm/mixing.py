@@ -147,11 +147,12 @@ def repetitions(docs: DataFrame, sources: Column, weights: Sequence[float] = WEI
     last = (
         hashed.selectExpr("*", "sum(size) OVER (PARTITION BY sources, part ORDER BY at) AS upto")
         .join(before, ["sources", "part"])
-        .join(spark.createDataFrame(rest, "sources array<string>, rest double"), "sources")
+        .join(F.broadcast(spark.createDataFrame(rest, "sources array<string>, rest double")), "sources")
         .where(F.col("before") + F.col("upto") - F.col("size") / 2 <= F.col("rest"))
         .groupBy("sources").agg(F.max("at").alias("last"))
     )
     cuts = {tuple(r["sources"]): r["last"] for r in last.collect()}
+    # A row a pattern, all of which the driver holds anyway: small enough to send to every task.
     plan = spark.createDataFrame(
         [
             (list(p), float(targets[p[0]]) if p else 0.0, by_source[p[0]] if p else 0, whole[p], cuts.get(p))
@@ -159,7 +160,7 @@ def repetitions(docs: DataFrame, sources: Column, weights: Sequence[float] = WEI
         ],
         "sources array<string>, target double, source_size long, whole int, last long",
     )
-    return sized.join(plan.select("sources", "whole", "last"), "sources").select("doc_id", "sources", "size", _times(seed)), plan
+    return sized.join(F.broadcast(plan.select("sources", "whole", "last")), "sources").select("doc_id", "sources", "size", _times(seed)), plan
 
 
 def _times(seed: int) -> Column:
@@ -172,7 +173,7 @@ def mixed(docs: DataFrame, weights: Sequence[float] = WEIGHTS, repeats: int = MA
     _, plan = repetitions(docs, F.array("source"), weights, repeats, seed)
     again = F.expr("explode(array_repeat(true, times))")
     # Names of the plan that no column of a document can clash with.
-    cuts = plan.select(F.col("sources").alias("__sources"), F.struct("whole", "last").alias("__cut"))
+    cuts = F.broadcast(plan.select(F.col("sources").alias("__sources"), F.struct("whole", "last").alias("__cut")))
     rows = docs.select(F.struct("*").alias("row"), F.array("source").alias("own"), "doc_id")
     return (
         rows.join(cuts, F.col("own") == F.col("__sources"))
@@ -186,6 +187,6 @@ def mixed(docs: DataFrame, weights: Sequence[float] = WEIGHTS, repeats: int = MA
 def mixing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Size of every document, its source's size and target, and the words that the mix takes of it."""
     documents, plan = repetitions(read_documents(spark, base_dir), F.array("source"))
-    return documents.join(plan, "sources").selectExpr(
+    return documents.join(F.broadcast(plan), "sources").selectExpr(
         "doc_id", "size", "source_size", "target", "size * times AS taken", "sources[0] AS source", "times"
     )
