@@ -42,7 +42,7 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
         if b - a >= words:
             out.append(np.unique(grams[a : b - words + 1]))
         else:
-            whole = hashes[a : a + 1]
+            whole = hashes[a : min(a + 1, b)]
             for k in range(a + 1, b):
                 whole = chain(whole, hashes[k : k + 1])
             out.append(mix(whole + np.uint64(b - a)))
