@@ -105,7 +105,7 @@ def _edited(texts: pa.Array) -> list[bytes]:
 
 
 _COLUMNS = (
-    "n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    "n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
 )
 
 
@@ -113,13 +113,13 @@ def _compare(ids: pa.Array, texts: pa.Array) -> list[pa.Array]:
     """What ``neighbours`` returns for all texts but the last, each compared with the one after it."""
     edited = pa.array(_edited(texts), pa.large_binary())
     own, new = fingerprints(texts), fingerprints(edited.view(pa.large_string()))
-    text = lambda rows: pa.array([r.tobytes().hex() for r in rows], pa.string())
+    binary = lambda rows: pa.array([r.tobytes() for r in rows], pa.binary())
     return [
         ids[:-1],
         pa.array(code_points(*utf8(texts))[:-1]),
-        pa.array([hashlib.sha256(x).hexdigest() for x in edited.to_pylist()], pa.string()),
-        text(own[:-1]),
-        text(new),
+        pa.array([hashlib.sha256(x).digest() for x in edited.to_pylist()], pa.binary()),
+        binary(own[:-1]),
+        binary(new),
         pa.array(likeness(own[:-1], new)),
         pa.array(likeness(own[:-1], own[1:])),
     ]
@@ -150,7 +150,7 @@ def neighbours(docs: DataFrame) -> DataFrame:
         for batch in batches:
             kinds = pa.schema(
                 [("doc_id", batch.schema.field("doc_id").type), ("n_chars", pa.int64())]
-                + [(n, pa.string()) for n in names[2:5]]
+                + [(n, pa.binary()) for n in names[2:5]]
                 + [("near_edited", pa.float64()), ("near_next", pa.float64()), ("part", pa.int64()), ("edge", pa.string())]
                 + [("text", batch.schema.field("text").type)]
             )
@@ -186,7 +186,8 @@ def neighbours(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(_compare(pa.concat_arrays([ids, ids]), pa.array(texts, pa.string())), names[:7])
 
     edges = last.join(heads, "next").select("doc_id", "text", "next_text").mapInArrow(join_edges, f"doc_id {id_type}, {_COLUMNS}")
-    return walked.where("edge IS NULL").select(*names[:7]).unionByName(edges)
+    found = walked.where("edge IS NULL").select(*names[:7]).unionByName(edges)
+    return found.withColumns({c: F.lower(F.hex(c)) for c in names[2:5]})
 
 
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
