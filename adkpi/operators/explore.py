@@ -9,11 +9,13 @@ country row of a campaign-day, revenue totals here are mart totals.
 from __future__ import annotations
 
 import datetime as _dt
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ratios import safe_ratio
+from ..sources.store import shared_dir
 
 ALL = "(ALL)"
 
@@ -75,16 +77,35 @@ def dimension_values(mart: DataFrame) -> DataFrame:
     Values compare exactly (case and spaces matter); ``position`` numbers each
     dimension's values from 1 in code point order.
     """
-    parts = None
-    for name, column in (("channel", "channel"), ("campaign", "campaign_id"), ("country", "country")):
-        part = (
-            mart.where(F.col(column).isNotNull())
-            .select(F.lit(name).alias("dimension"), F.col(column).alias("value"))
-            .distinct()
-        )
-        parts = part if parts is None else parts.unionByName(part)
-    w = Window.partitionBy("dimension").orderBy(F.col("value").asc())
-    return parts.withColumn("position", F.row_number().over(w).cast("int")).orderBy("dimension", "position")
+    choices = F.array(*[
+        F.struct(F.lit(name).alias("dimension"), F.col(column).alias("value"))
+        for name, column in (("channel", "channel"), ("campaign", "campaign_id"), ("country", "country"))
+    ])
+    values = mart.select(F.inline(choices)).where(F.col("value").isNotNull()).distinct()
+    numbered = numbered_in_order(values, [F.col("dimension"), F.col("value")], "_n")
+    first = numbered.groupBy("dimension").agg(F.min("_n").alias("_first"))  # three rows
+    return numbered.join(F.broadcast(first), "dimension").select(
+        "dimension", "value", (F.col("_n") - F.col("_first") + 1).cast("int").alias("position")
+    )
+
+
+def numbered_in_order(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """``df`` sorted by ``order``, with column ``name`` counting its rows from 1.
+
+    The sort is spread over ranges.  Each range numbers its rows on its own
+    and adds the length of those before it, so no task sees all rows.
+    """
+    shared_dir(df.sparkSession)
+    sorted_ = df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    part, within = F.shiftright("_at", 33), F.col("_at").bitwiseAND((1 << 33) - 1)
+    counts = sorted_.groupBy(part.alias("part")).agg(F.count("*").alias("n")).orderBy("part").collect()
+    before = [0, *accumulate(r["n"] for r in counts)]
+    offsets = df.sparkSession.createDataFrame(
+        [(r["part"], n) for r, n in zip(counts, before)], "_part long, _before long"
+    )  # a row a range
+    return sorted_.join(F.broadcast(offsets), part == F.col("_part")).select(
+        *df.columns, (F.col("_before") + within + 1).alias(name)
+    )
 
 
 # --- totals ------------------------------------------------------------------
@@ -195,33 +216,23 @@ def top_campaigns_by_roas(mart: DataFrame, day, n: int = 10) -> DataFrame:
 def number_in_display_order(mart: DataFrame) -> DataFrame:
     """Add ``row_number`` in display order: date, campaign, channel, country, NULLs last.
 
-    Rows are numbered within each date (a date holds one row per campaign,
-    channel and country, bounded by the dimensions, not by traffic), and each
-    date's offset comes from a per-date count, so no single task has to sort
-    the whole mart.
+    The mart is sorted by range, so no single task has to sort all of it.
     """
-    per_day = mart.groupBy("date").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_day.select(
-        "date",
-        (
-            F.sum("_n").over(
-                Window.orderBy(F.col("date").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-            )
-        ).alias("_offset"),
-    )
-    within = Window.partitionBy("date").orderBy(
-        F.col("campaign_id").asc_nulls_last(),
-        F.col("channel").asc_nulls_last(),
-        F.col("country").asc_nulls_last(),
-    )
-    numbered = mart.withColumn("_within", F.row_number().over(within))
-    joined = numbered.join(F.broadcast(offsets), numbered["date"].eqNullSafe(offsets["date"]), "left")
-    out = joined.select(
-        (F.coalesce(offsets["_offset"], F.lit(0)) + F.col("_within")).cast("bigint").alias("row_number"),
-        *[numbered[c] for c in mart.columns],
-    )
-    # Deliver in that order too: a range-partitioned sort on one bigint.
-    return out.orderBy("row_number")
+    order = [F.col(c).asc_nulls_last() for c in ("date", "campaign_id", "channel", "country")]
+    return numbered_in_order(mart, order, "row_number").select("row_number", *mart.columns)
+
+
+def metric_series(trend: DataFrame, chosen: str = "revenue") -> DataFrame:
+    """The dashboard's three charts as rows: money, rates, and the one ``chosen`` metric.
+
+    ``trend`` is a ``daily_trend``; each of its dates gives six rows.
+    """
+    charts = [(1, "revenue"), (1, "cost"), (2, "roas"), (2, "ctr"), (2, "cvr"), (3, chosen)]
+    points = F.array(*[
+        F.struct(F.lit(chart).alias("chart"), F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
+        for chart, m in charts
+    ])
+    return trend.select("date", F.inline(points)).select("chart", "date", "metric", "value")
 
 
 def _as_date(value):
@@ -244,4 +255,5 @@ __all__ = [
     "top_by",
     "top_campaigns_by_roas",
     "number_in_display_order",
+    "metric_series",
 ]

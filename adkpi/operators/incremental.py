@@ -28,10 +28,18 @@ def touched_campaign_days(new_ads: DataFrame, new_payments: DataFrame) -> DataFr
 def recompute_campaign_days(
     ads: DataFrame, payments: DataFrame, touched: DataFrame, at: str, on_overflow: str = "null"
 ) -> DataFrame:
-    """Mart rows of the touched campaign-days, from all rows of both logs."""
-    a = ads.join(touched, _same_day(ads, touched), "left_semi")
-    p = payments.join(touched, _same_day(payments, touched), "left_semi")
-    return daily_campaign_kpi(a, p, at, on_overflow)
+    """Mart rows of the touched campaign-days, from all rows of both logs.
+
+    The touched dates filter the logs where they are read; single campaigns
+    are picked after the logs have been added up, so a campaign with very many
+    rows never meets a join.
+    """
+    dates = [r["date"] for r in touched_dates(touched).collect()]
+    of_dates = F.col("date").isin([d for d in dates if d is not None])
+    if None in dates:
+        of_dates = of_dates | F.col("date").isNull()
+    mart = daily_campaign_kpi(ads.where(of_dates), payments.where(of_dates), at, on_overflow)
+    return mart.join(touched, _same_day(mart, touched), "left_semi")
 
 
 def merged_rows(existing: DataFrame, recomputed: DataFrame, touched: DataFrame) -> DataFrame:

@@ -226,7 +226,18 @@ def request_breakdown(
 
 
 def insight_payloads(requests: DataFrame, mart: DataFrame, n: int = 10) -> DataFrame:
-    """One nested payload per request: period, filters, summary and three top-n lists."""
+    """One nested payload per request: period, filters, summary and three top-n lists.
+
+    Requests for the same dashboard state share one computation.
+    """
+    same_state = Window.partitionBy("start_date", "end_date", *[name for name, _ in DIMENSIONS])
+    members = requests.withColumn("_state", F.min("request_id").over(same_state))
+    payloads = _state_payloads(members.where(F.col("request_id") == F.col("_state")).drop("_state"), mart, n)
+    shared = payloads.withColumnRenamed("request_id", "_state")
+    return members.select("request_id", "_state").join(shared, "_state").drop("_state")
+
+
+def _state_payloads(requests: DataFrame, mart: DataFrame, n: int) -> DataFrame:
     labels = period_labels(requests, mart)
     sets = needed_pattern_sets(requests, [name for name, _ in DIMENSIONS])
     summaries = request_summaries(requests, mart, sets[None])

@@ -143,6 +143,11 @@ def daily_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return explore.daily_trend(explore.filter_dimensions(m, campaign=TREND_CAMPAIGN))
 
 
+def metric_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The series of the default dashboard's three trend charts."""
+    return explore.metric_series(explore.daily_trend(lenient_mart(spark, base_dir)))
+
+
 def top_by_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten campaigns with the highest revenue over the dated mart."""
     return explore.top_by(explore.filter_date_range(lenient_mart(spark, base_dir)), "campaign_id")

@@ -2,11 +2,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from adkpi.plans import landing_jobs, mart_jobs
+from adkpi.plans import landing_jobs, mart_jobs, warehouse_jobs
 from adkpi.schemas import AD_EVENT_LOG, AD_EVENT_SCHEMA, MART, PAYMENT_LOG
 from adkpi.sources import landing
 from adkpi.sources.store import Workspace
 from adkpi.sources.tables import create_tables
+from adkpi.sources.warehouse import Warehouse
 
 from .test_landing import AD_FILE, AD_HEADER, PAY_FILE, PAY_HEADER
 
@@ -54,7 +55,22 @@ def test_given_tables_fail_the_faithful_jobs(spark, sf001):
         mart_jobs.daily_campaign_kpi(spark, sf001).collect()
     with pytest.raises(landing_jobs.LandingRejected):
         landing_jobs.build_warehouse(spark, sf001)
-    assert landing_jobs.load_ad_event_csv(spark, sf001).count() == 0
+    with pytest.raises(landing_jobs.LandingRejected):
+        landing_jobs.load_ad_event_csv(spark, sf001)
+
+
+def test_clean_ad_files_of_the_smallest_tables_load(spark, data_root):
+    assert landing_jobs.load_ad_event_csv(spark, f"{data_root}/sf0.001").count() == 374
+
+
+def test_a_load_without_files_keeps_the_table(spark):
+    ws = Workspace(spark, "no-files-test")
+    create_tables(spark, ws)
+    landing_jobs.load_log_csv(spark, ws, spark.createDataFrame(CLEAN, landing.LINES_SCHEMA), AD_EVENT_LOG)
+    elsewhere = [(path.replace("ad_event_log", "ads"), *rest) for path, *rest in CLEAN]
+    with pytest.raises(FileNotFoundError):
+        landing_jobs.load_log_csv(spark, ws, spark.createDataFrame(elsewhere, landing.LINES_SCHEMA), AD_EVENT_LOG)
+    assert spark.table(ws.table(AD_EVENT_LOG)).count() == 3
 
 
 def test_lenient_build_stores_the_mart(spark, sf001):
@@ -80,17 +96,16 @@ def test_resumable_load_survives_a_stop_inside_a_file(spark):
     lines = spark.createDataFrame(LINES, landing.LINES_SCHEMA)
     ws = Workspace(spark, "resume-test")
     store = ws.path("raw")
-    landing_jobs.resumable_load(spark, lines, store, batches=3, max_batches=1)
+    landing_jobs.resumable_load(spark, lines, store, group_bytes=300, max_groups=1)
     recorded = {r.file_path for r in spark.read.parquet(f"{store}/_loaded_files").collect()}
     pending = [f for f in {r[0] for r in LINES} if f not in recorded]
     assert pending
     # A stopped run left half of a pending file's lines behind, unrecorded.
     half = landing.stored_lines(landing.judged_lines(lines.where(F.col("file_path") == pending[0])))
-    half = half.where(F.col("line_no") % 2 == 0).withColumn("source_file", F.col("file_path"))
-    half.write.mode("append").partitionBy("source_file").parquet(f"{store}/lines")
+    half.where(F.col("line_no") % 2 == 0).write.parquet(f"{store}/lines/load=load-stopped")
     assert landing_jobs.loaded_rows(spark, store).where(F.col("file_path") == pending[0]).count() == 0
     for _ in range(2):
-        loaded = landing_jobs.resumable_load(spark, lines, store, batches=3)
+        loaded = landing_jobs.resumable_load(spark.newSession(), lines, store)
     expected = landing.verdicts(landing.judged_lines(lines)).where("accepted").select("file_path", "line_no", "log")
     assert loaded.exceptAll(expected).count() == 0 and expected.exceptAll(loaded).count() == 0
     ads = landing_jobs.loaded_log(spark, store, AD_EVENT_LOG)
@@ -110,3 +125,18 @@ def test_load_csv_files_from_disk(spark, scratch):
     ads = landing_jobs.load_csv_files(spark, ws, os.path.join(scratch, "landing"), AD_EVENT_LOG)
     pays = landing_jobs.load_csv_files(spark, ws, os.path.join(scratch, "landing"), PAYMENT_LOG)
     assert ads.count() == 3 and pays.count() == 1 and pays.first().fail_reason is None
+
+
+def test_warehouse_is_reopened_by_another_session(spark, scratch):
+    lines = spark.createDataFrame(CLEAN, landing.LINES_SCHEMA)
+    root = f"{scratch}/warehouse"
+    with pytest.raises(FileNotFoundError):
+        warehouse_jobs.open_mart(spark, root)
+    warehouse_jobs.build(spark.newSession(), root, lines.where(F.col("line_no") < 3))
+    assert warehouse_jobs.open_mart(spark.newSession(), root).first().impressions == 1
+    # A build that stops before it is finished changes nothing for readers.
+    Warehouse(spark, root).new_build().write(MART, spark.range(1))
+    warehouse_jobs.build(spark.newSession(), root, lines)
+    row, = warehouse_jobs.open_mart(spark.newSession(), root).collect()
+    assert (row.impressions, row.clicks, str(row.revenue)) == (2, 1, "30.00")
+    assert len(Warehouse(spark, root).replaced()) == 1

@@ -3,6 +3,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from adkpi.functions.timetext import parse_minute_time
 from adkpi.sources import landing
 
 AD_HEADER = "event_time,date,user_id,campaign_id,channel,country,event_type,cost,device"
@@ -133,3 +134,35 @@ def test_quality_by_file_sums_to_totals(spark):
     by_file = landing.quality_by_file(lines)
     assert by_file.where(F.col("file_path") == BAD_FILE).where("rule = 'bad_header'").first().violations == 1
     assert landing.total_quality(by_file).exceptAll(landing.quality_checks(lines)).count() == 0
+
+
+def test_lines_with_odd_quotes_and_ends(spark):
+    """Made-up lines: stray quotes, doubled CRs and a path without a log."""
+    pay = "2025-10-21 10:00,2025-10-21,U1,O1,C1,1.00,N,"
+    lines = [
+        (PAY_FILE, 1, PAY_HEADER),
+        (PAY_FILE, 2, pay + '5" phone'),
+        (PAY_FILE, 3, pay.replace("U1", 'U"1')),
+        (PAY_FILE, 4, pay.replace("C1", '"C1,a"') + '"x, y"'),
+        (PAY_FILE, 5, "\r\r"),
+        (PAY_FILE, 6, pay + "\r\r"),
+        (PAY_FILE, 7, ',2025-10-21,,,"",,,"a'),
+        ("notes.txt", 1, "hello"),
+        ("notes.txt", 2, "a,b"),
+    ]
+    df = spark.createDataFrame(lines, landing.LINES_SCHEMA)
+    judged = landing.judged_lines(df)
+    assert {r.line_no: r.reason for r in landing.verdicts(judged).collect()} == {
+        2: None, 3: "field_count", 4: None, 5: "field_count", 6: None, 7: None}
+    rows = {r.line_no: r for r in landing.accepted_rows(judged, "payment_log", with_source=True).collect()}
+    assert rows[2].fail_reason == "5 phone" and rows[4].campaign_id == "C1,a" and rows[4].fail_reason == "x, y"
+    assert rows[6].fail_reason == "\r" and rows[7].fail_reason == "a" and rows[7].payment_time is None
+    report = {r.file_path: r for r in landing.file_report(df).collect()}
+    assert report["notes.txt"].log is None and report["notes.txt"].accepted == 0 and report["notes.txt"].data_lines == 1
+    assert (report[PAY_FILE].accepted, report[PAY_FILE].rejected) == (4, 2)
+
+
+def test_times_that_end_in_a_line_feed_are_no_times(spark):
+    df = spark.createDataFrame([("2025-09-01 10:00\n",), ("2025-09-01 10:00",)], "t string")
+    times = [r[0] for r in df.select(parse_minute_time(F.col("t"))).collect()]
+    assert times[0] is None and str(times[1]) == "2025-09-01 10:00:00"
