@@ -80,16 +80,16 @@ def _frequency_levels(texts: DataFrame, words: int) -> np.ndarray:
 
 
 class _Prefixes:
-    """The joined n-grams of each text: ``gram, key, n, at, low``.
+    """The joined n-grams of each text: ``gram, key, n, at, low``, or ``gram`` alone unless some are ``wanted``.
 
     ``at`` counts the set's rarer n-grams, ``low`` those from here on whose hash is
     in the lower half of all hashes.  Equal sets of one task appear once.
     """
 
-    schema = "gram long, key long, n long, at long, low long"
-
     def __init__(self, levels: np.ndarray, words: int, percent: int, wanted: KeyFilter | None = None):
         self.levels, self.words, self.percent, self.wanted = levels, words, percent, wanted
+        self.columns = ["gram", "key", "n", "at", "low"][: 5 if wanted else 1]
+        self.schema = ", ".join(f"{c} long" for c in self.columns)
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -111,21 +111,44 @@ class _Prefixes:
                     columns = np.concatenate(found, axis=1)
                     if self.wanted:
                         columns = columns[:, self.wanted.may_hold(columns[0])]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "key", "n", "at", "low"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns[: len(self.columns)]], self.columns)
 
 
 def _may_link(left: str, right: str, percent: int) -> Column:
-    """Length, positional and suffix bound: can the sets share enough, if all that is before ``at`` is shared?"""
+    """Length, positional and suffix bound on what two sets can share if this n-gram is their first common one.
+
+    All sets are sorted alike, so nothing before the first common n-gram is shared;
+    a pair that is similar enough passes at that one at least.
+    """
     a, b = ({c: F.col(f"{side}{c}") for c in ("n", "at", "low")} for side in (left, right))
     high = lambda x: x["n"] - x["at"] - x["low"]
-    most = F.least(a["at"], b["at"]) + F.least(a["low"], b["low"]) + F.least(high(a), high(b))
+    most = F.least(a["low"], b["low"]) + F.least(high(a), high(b))
     return (100 * F.least(a["n"], b["n"]) >= percent * F.greatest(a["n"], b["n"])) & (
         (100 + percent) * most >= percent * (a["n"] + b["n"])
     )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _full_sets(texts: DataFrame, keys: DataFrame, words: int) -> DataFrame:
+    """``key, grams`` of the texts whose set is among ``keys`` (and of a few others)."""
+    wanted = KeyFilter(keys, "key", bits=1 << 26)
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for rows in slices(batch):
+                sets = {_set_key(s): s for s in shingle_sets(rows.column("text"), words) if len(s)}
+                keys = np.array([k for k in sets if k not in seen], dtype=np.int64)
+                keys = keys[wanted.may_hold(keys)]
+                seen.update(keys.tolist())
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array([sets[k].tobytes() for k in keys.tolist()], pa.binary())], ["key", "grams"])
+
+    return stage(texts.select("text").mapInArrow(fetch, "key long, grams binary"), "sets")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a, b``: set keys) whose full sets are similar enough."""
+    pairs = stage(pairs.distinct(), "pairs")
+    sets = _full_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("key")), words)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,7 +160,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 held.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(held, pa.bool_()))
 
-    return pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+    # Copies in other tasks repeat a set, and so a link; links are made distinct later.
+    return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
 def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -162,33 +187,22 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     members = stage(texts.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, key long"), "members")
     levels = _frequency_levels(texts, words)
 
+    heads = _Prefixes(levels, words, percent)
+    repeated = texts.select("text").mapInArrow(heads, heads.schema).groupBy("gram").agg(F.count("*").alias("rows")).where("rows > 1")
+    heads = _Prefixes(levels, words, percent, KeyFilter(repeated, "gram", bits=1 << 26))
+    shared = stage(texts.select("text").mapInArrow(heads, heads.schema).distinct(), "shared")
     # Every shared n-gram with its pivot.  Ties in position go by key.
     first = F.col("at") * (1 << 40) + F.col("key").bitwiseAND((1 << 40) - 1)
     pivots = stage(
-        texts.select("text").mapInArrow(_Prefixes(levels, words, percent), _Prefixes.schema).groupBy("gram")
+        shared.groupBy("gram")
         .agg(F.min("key").alias("least"), F.max("key").alias("most"), *[F.min_by(c, first).alias(f"pivot_{c}") for c in ("key", "n", "at", "low")])
         .where("least < most").drop("least", "most"),
         "pivots",
     )
-    shared = _Prefixes(levels, words, percent, KeyFilter(pivots, "gram", bits=1 << 26))
-    lists = stage(texts.select("text").mapInArrow(shared, _Prefixes.schema).join(pivots, "gram"), "shared")
-
-    wanted = KeyFilter(lists.select("key").distinct(), "key")
-
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            for rows in slices(batch):
-                sets = {_set_key(s): s for s in shingle_sets(rows.column("text"), words) if len(s)}
-                keys = np.array([k for k in sets if k not in seen], dtype=np.int64)
-                keys = keys[wanted.may_hold(keys)]
-                seen.update(keys.tolist())
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array([sets[k].tobytes() for k in keys.tolist()], pa.binary())], ["key", "grams"])
-
-    sets = stage(texts.select("text").mapInArrow(full_sets, "key long, grams binary").dropDuplicates(["key"]), "sets")
+    lists = stage(shared.join(pivots, "gram"), "lists")
 
     to_pivot = lists.where("key <> pivot_key").where(_may_link("", "pivot_", percent))
-    links = stage(_verified(to_pivot.selectExpr("key AS a", "pivot_key AS b").distinct(), sets, percent), "pivot-links")
+    links = stage(_verified(to_pivot.selectExpr("key AS a", "pivot_key AS b"), texts, words, percent), "pivot-links")
     groups = components(links)
 
     group_of = lambda side: groups.toDF(side, f"{side}_group")
@@ -206,12 +220,14 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
         .where("grp <> apart_grp AND (NOT apart OR key < apart_key)")
         .where(_may_link("", "apart_", percent))
         .select(F.least("key", "apart_key").alias("a"), F.greatest("key", "apart_key").alias("b"))
-        .distinct()
     )
-    groups = components(links.unionByName(_verified(others, sets, percent)))
+    # What these links join are the groups found so far.
+    more = _verified(others, texts, words, percent).join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
+    merged = components(more.select(F.coalesce("a_group", "a").alias("a"), F.coalesce("b_group", "b").alias("b")))
 
+    grouped = members.join(group_of("key"), "key", "left").withColumn("label", F.coalesce("key_group", "key"))
     labelled = stage(
-        members.join(groups, members["key"] == groups["node"], "left").select("doc_id", "n_shingles", F.coalesce("component", "key").alias("label")),
+        grouped.join(merged.toDF("label", "merged"), "label", "left").select("doc_id", "n_shingles", F.coalesce("merged", "label").alias("label")),
         "labelled",
     )
     smallest = stage(

@@ -30,7 +30,7 @@ REACH = LENGTH - GRAM + 1
 #: Neighbouring strings in a group, step by step.
 GROUPS = (REACH, 24, 1)
 #: Text bytes that are refined together.
-BLOCK_BYTES = 3_000_000
+BLOCK_BYTES = 1_000_000
 
 
 class Strings:

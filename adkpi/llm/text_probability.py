@@ -26,7 +26,7 @@ from .wordbytes import chain, slices, utf8, word_hashes
 #: Longest n-grams counted.
 ORDER = 2
 #: Text bytes in a block, and n-grams in a hash range, on average.
-BLOCK_BYTES, RANGE_GRAMS = 8_000_000, 1_000_000
+BLOCK_BYTES, RANGE_GRAMS = 5_000_000, 1_000_000
 #: Each hash range tells its n-grams apart by so many further bytes of the hash.
 KEY_BYTES = 5
 #: Added to the new and to all words after a state when its failure weight is estimated.
