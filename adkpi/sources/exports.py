@@ -39,8 +39,8 @@ def write_partitioned(df: DataFrame, path: str, dates: list | None = None) -> No
 
     Without ``dates`` this is a first write and refuses a folder that already
     exists.  With ``dates``, the rows of those dates are written with dynamic
-    partition overwrite, so exactly those dates are replaced and every other
-    date is left as it is.  NULL dates get a partition of their own.  A
+    partition overwrite, so exactly those dates are replaced (by nothing, where
+    ``df`` has no rows) and every other date is left as it is.  NULL dates get a partition of their own.  A
     ``rebalance`` hint lets adaptive execution split a heavy date over several
     tasks and merge light ones instead of one task per date.
     """
@@ -48,7 +48,17 @@ def write_partitioned(df: DataFrame, path: str, dates: list | None = None) -> No
         df.hint("rebalance", "date").write.mode("errorifexists").partitionBy("date").parquet(path)
         return
     wanted = [d if isinstance(d, _dt.date) else _dt.date.fromisoformat(str(d)) for d in dates]
-    replace_partitions(df.where(F.col("date").isin(*wanted)), path)
+    rows = df.where(F.col("date").isin(*wanted))
+    found = {r["date"] for r in rows.select("date").distinct().collect()}
+    replace_partitions(rows, path)
+    for day in sorted({*wanted} - found):
+        empty_date(df.sparkSession, path, df.schema, day)
+
+
+def empty_date(spark: SparkSession, path: str, schema: T.StructType, day: _dt.date) -> None:
+    """Leave one date of a store without rows, which a dynamic overwrite cannot do."""
+    rows = spark.createDataFrame([], schema).drop("date")
+    rows.write.mode("overwrite").parquet(f"{path}/date={day.isoformat()}")
 
 
 def replace_partitions(rows: DataFrame, path: str) -> None:

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators import changes
 from ..operators.mart import is_click, is_impression, is_success, measures, store_mart
 from ..schemas import AD_EVENT_SCHEMA, CAMPAIGN_DAY, MART_KEY, MART_SCHEMA, PAYMENT_SCHEMA
-from ..sources.exports import read_partitioned, replace_partitions
+from ..sources.exports import empty_date, read_partitioned, replace_partitions
 from ..sources.store import build_time, shared_dir
 
 _AGG_COLUMNS = ["impressions", "clicks", "cost", "payment_attempts", "conversions", "revenue"]
@@ -105,7 +105,9 @@ class CampaignDayStore:
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
         try:
             return read_partitioned(self.spark, self.path(name), schema)
-        except AnalysisException:
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
 
     def mart(self) -> DataFrame:
@@ -176,11 +178,7 @@ class CampaignDayStore:
         gone = [r["date"] for r in had.join(out.select("date").distinct(), "date", "left_anti").collect()]
         replace_partitions(out, self.path("alerts"))
         for day in gone:
-            self._empty_alert_date(day)
-
-    def _empty_alert_date(self, day) -> None:
-        empty = self.spark.createDataFrame([], ALERT_SCHEMA).drop("date")
-        empty.write.mode("overwrite").parquet(f"{self.path('alerts')}/date={day.isoformat()}")
+            empty_date(self.spark, self.path("alerts"), ALERT_SCHEMA, day)
 
 
 def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:

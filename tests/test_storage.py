@@ -29,6 +29,10 @@ def test_partition_rewrite_replaces_only_given_dates(spark, scratch):
     direct = partition_summary(logs, "ad_event_log")
     assert back.exceptAll(direct).count() == 0 and direct.exceptAll(back).count() == 0
     assert {r.date: r.rows for r in back.collect()} == {dt.date(2024, 3, 1): 7, dt.date(2024, 3, 2): 7, None: 2}
+    # A given date without new rows ends up without rows.
+    exports.write_partitioned(ads, path, dates=["2024-03-02"])
+    back = exports.read_partitioned(spark, path, AD_EVENT_SCHEMA)
+    assert {r["date"]: r["count"] for r in back.groupBy("date").count().collect()} == {dt.date(2024, 3, 1): 7, None: 2}
 
 
 def test_csv_round_trip_keeps_every_value(spark, scratch):
