@@ -103,12 +103,13 @@ def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """Weights learnt from texts marked good in ``labels`` (``doc_id, quality``) and from ``docs`` as they are.
 
     The class prior is the good texts' share among the marked ones.  Null marks
-    are passed over.  Without a good text all scores are the prior.
+    are passed over.  Without any good text all scores are 0.
     """
     marked = labels.where("quality IS NOT NULL").select("doc_id", "quality")
     known = marked.agg(F.avg("quality").alias("prior"), F.sum("quality").alias("good")).first()
     if not known["good"]:
-        return np.zeros((3, N_FEATURES + 1)) - np.eye(1, N_FEATURES + 1, N_FEATURES) * 30
+        weights = np.append(np.zeros(N_FEATURES), -30.0)
+        return np.array([weights, np.zeros(N_FEATURES + 1), np.ones(N_FEATURES + 1)])
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) / 1e6
     # At most about POSITIVES rows, whatever the table's size.
     trusted = marked.where("quality = 1").where(draw < POSITIVES / known["good"]).select("doc_id", F.lit(True).alias("good"))

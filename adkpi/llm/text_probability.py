@@ -27,8 +27,9 @@ from .wordbytes import chain, slices, utf8, word_hashes
 ORDER = 2
 #: Text bytes in a block, and n-grams in a hash range, on average.
 BLOCK_BYTES, RANGE_GRAMS = 5_000_000, 1_000_000
-#: Each hash range tells its n-grams apart by so many further bytes of the hash.
-KEY_BYTES = 5
+#: Each hash range tells its n-grams apart by so many bytes of the hash: all for words, whose
+#: counts are reported, and enough beside the range itself for the far more numerous others.
+WORD_KEY_BYTES, KEY_BYTES = 8, 5
 #: Added to the new and to all words after a state when its failure weight is estimated.
 NEW_PRIOR, SEEN_PRIOR = 2.0, 0.25
 MODULUS, HELD_OUT = 5, 1
@@ -83,6 +84,10 @@ class Block:
         return np.concatenate([[0], np.searchsorted(self.grams[order], edges), [len(self.grams[order])]])
 
 
+def _key_bytes(order: int) -> int:
+    return KEY_BYTES if order else WORD_KEY_BYTES
+
+
 def _pack(numbers: np.ndarray) -> bytes:
     """Counts in the fewest bytes each that hold the largest."""
     return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0)))).tobytes()
@@ -94,9 +99,10 @@ def _unpack(data: bytes, n: int) -> np.ndarray:
 
 def _add_up(table: pa.Table) -> pa.Table:
     """Total counts of one hash range's n-grams, for every block that asked."""
-    n = [len(k.as_buffer()) // KEY_BYTES for k in table.column("keys")]
+    width = _key_bytes(table.column("size")[0].as_py())
+    n = [len(k.as_buffer()) // width for k in table.column("keys")]
     keys = np.zeros((sum(n), 8), dtype=np.uint8)
-    keys[:, :KEY_BYTES] = np.frombuffer(b"".join(table.column("keys").to_pylist()), dtype=np.uint8).reshape(-1, KEY_BYTES)
+    keys[:, :width] = np.frombuffer(b"".join(table.column("keys").to_pylist()), dtype=np.uint8).reshape(-1, width)
     found, which = np.unique(keys.view("<u8").ravel(), return_inverse=True)
     edges = np.append(0, np.cumsum(n))
     out = {}
@@ -188,7 +194,7 @@ def text_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
         block = Block(table, order)
         rows = []
         for n in range(order):
-            low = block.grams[n].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+            low = block.grams[n].astype("<u8").view(np.uint8).reshape(-1, 8)[:, : _key_bytes(n)]
             edges = block.ranges(n, bits)
             for k, (a, b) in enumerate(zip(edges.tolist(), edges[1:].tolist())):
                 if b > a:
