@@ -27,7 +27,7 @@ from .wordbytes import chain, mix, slices, utf8, word_hashes
 #: Words in an n-gram, and the least similarity in percent.
 WORDS, PERCENT = 4, 85
 #: Counters of the frequency table.  N-grams share them, which only blurs the order.
-COUNTERS, SEGMENT = 1 << 20, 1 << 12
+COUNTERS, SEGMENT = 1 << 22, 1 << 12
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -63,14 +63,15 @@ def _frequency_levels(texts: DataFrame, words: int) -> np.ndarray:
             for rows in slices(batch):
                 grams = np.concatenate(shingle_sets(rows.column("text"), words))
                 np.add.at(total, (grams % COUNTERS).astype(np.int64), 1)
-        parts = [p.tobytes() for p in total.reshape(-1, SEGMENT)]
+        # A task's counts are small; those that aren't are common enough at 255.
+        parts = [p.tobytes() for p in np.minimum(total, 255).astype(np.uint8).reshape(-1, SEGMENT)]
         yield pa.RecordBatch.from_arrays([pa.array(range(len(parts))), pa.array(parts)], ["segment", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for segment, counts in zip(batch.column("segment").to_pylist(), batch.column("counts").to_pylist()):
-                sums[segment] = sums.get(segment, 0) + np.frombuffer(counts, dtype=np.uint32).astype(np.float64)
+                sums[segment] = sums.get(segment, 0) + np.frombuffer(counts, dtype=np.uint8).astype(np.float64)
         levels = [np.minimum(8 * np.log2(1 + s), 255).astype(np.uint8).tobytes() for s in sums.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(levels, pa.binary())], ["segment", "counts"])
 
