@@ -196,19 +196,21 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     first = F.col("at") * (1 << 40) + F.col("key").bitwiseAND((1 << 40) - 1)
     pivots = stage(
         shared.groupBy("gram")
-        .agg(F.min("key").alias("least"), F.max("key").alias("most"), *[F.min_by(c, first).alias(f"pivot_{c}") for c in ("key", "n", "at", "low")])
-        .where("least < most").drop("least", "most"),
+        .agg(F.count("*").alias("sets"), *[F.min_by(c, first).alias(f"pivot_{c}") for c in ("key", "n", "at", "low")])
+        .where("sets > 1"),
         "pivots",
     )
-    lists = stage(shared.join(pivots, "gram"), "lists")
+    # Most n-grams are shared by two sets only, by chance: all there is to do is to compare these.
+    near_pivot = (F.col("key") != F.col("pivot_key")) & _may_link("", "pivot_", percent)
+    lists = stage(shared.join(pivots, "gram").where((F.col("sets") > 2) | near_pivot), "lists")
 
-    to_pivot = lists.where("key <> pivot_key").where(_may_link("", "pivot_", percent))
+    to_pivot = lists.where(near_pivot)
     links = stage(_verified(to_pivot.selectExpr("key AS a", "pivot_key AS b"), texts, words, percent), "pivot-links")
     groups = components(links)
 
     group_of = lambda side: groups.toDF(side, f"{side}_group")
     grouped = stage(
-        lists.join(group_of("key"), "key", "left").join(group_of("pivot_key"), "pivot_key", "left")
+        lists.where("sets > 2").join(group_of("key"), "key", "left").join(group_of("pivot_key"), "pivot_key", "left")
         .selectExpr(
             "gram", "key", "n", "at", "low", "coalesce(key_group, key) AS grp",
             "coalesce(key_group, key) <> coalesce(pivot_key_group, pivot_key) AS apart",
