@@ -29,8 +29,9 @@ LENGTH, GRAM = 400, 40
 REACH = LENGTH - GRAM + 1
 #: Neighbouring strings in a group, step by step.
 GROUPS = (REACH, 24, 1)
-#: Text bytes that are refined together.
-BLOCK_BYTES = 1_000_000
+#: Text bytes that are refined together, and that are searched at once.  The working
+#: arrays take about a hundred times as much.
+BLOCK_BYTES, SLICE_BYTES = 500_000, 200_000
 
 
 class Strings:
@@ -134,7 +135,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch):
+            for rows in slices(batch, size=SLICE_BYTES):
                 yield pa.RecordBatch.from_arrays([pa.array(Strings(*utf8(rows.column("text"))).buckets())], ["bucket"])
 
     shared = texts.mapInArrow(file, "bucket long").groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
@@ -143,7 +144,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The stretches of text whose strings lie in buckets with company."""
         for batch in batches:
-            for rows in slices(batch):
+            for rows in slices(batch, size=SLICE_BYTES):
                 data, at = utf8(rows.column("text"))
                 strings = Strings(data, at)
                 left = alive.may_hold(strings.buckets())
@@ -226,7 +227,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch):
+            for rows in slices(batch, size=SLICE_BYTES):
                 rows = rows.filter(pa.array(~touched.may_hold(_text_keys(*utf8(rows.column("text"))))))
                 data, at = utf8(rows.column("text"))
                 kept = [data[a:b].tobytes() for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
@@ -235,7 +236,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch):
+            for rows in slices(batch, size=SLICE_BYTES):
                 keys = _text_keys(*utf8(rows.column("text")))
                 left = touched.may_hold(keys)
                 own = rows.select(["doc_id", "text"]).filter(pa.array(left))
@@ -243,7 +244,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch):
+            for rows in slices(batch, size=SLICE_BYTES):
                 data, at = utf8(rows.column("text"))
                 kept, removed, n_spans = [], [], []
                 for a, b, spans in zip(at[:-1].tolist(), at[1:].tolist(), rows.column("spans").to_pylist()):
