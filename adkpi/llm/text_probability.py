@@ -7,8 +7,10 @@ the arcs' log-probabilities.
 
 The model grows with the corpus, so no task ever holds all of it.  Texts are dealt
 into blocks.  A block asks for the counts of the n-grams it contains, by hash range;
-each range adds up what all blocks have learnt and answers; the block then builds
-the part of the automaton that its own texts can reach.
+each range adds up what all blocks have learnt and answers.  Only these totals tell
+which n-grams occur once in the whole corpus, so the number of words seen once after
+a state is added up in a second turn of the same kind.  The block then builds the
+part of the automaton that its own texts can reach.
 """
 
 from __future__ import annotations
@@ -55,7 +57,7 @@ class Block:
         tokens, lengths = np.concatenate(hashes), np.concatenate(lengths)
         self.first = np.append(0, np.cumsum(lengths))
         place = np.arange(len(tokens)) - np.repeat(self.first[:-1], lengths)
-        learn = np.repeat(table.column("learn").to_numpy(), lengths)
+        self.learn = np.repeat(table.column("learn").to_numpy(), lengths)
         #: By order: distinct hashes, their learnt occurrences, and by token the n-gram that ends there (or -1).
         self.grams, self.learnt, self.ending = [], [], []
         gram = tokens
@@ -65,16 +67,22 @@ class Block:
             whole = place >= n - 1
             found, which = np.unique(gram[whole], return_inverse=True)
             self.grams.append(found)
-            self.learnt.append(np.bincount(which[learn[whole]], minlength=len(found)))
+            self.learnt.append(np.bincount(which[self.learn[whole]], minlength=len(found)))
             self.ending.append(np.full(len(tokens), -1))
             self.ending[-1][whole] = which
-        #: By order below the last: distinct words seen exactly once after the n-gram, in this block.
-        self.once = []
-        for n in range(1, order):
+
+    def once(self, totals: list[np.ndarray]) -> list[np.ndarray]:
+        """By order below the last: how many words follow each n-gram once in this block and in no other.
+
+        ``totals`` are the occurrences of the block's n-grams in all blocks.
+        """
+        out = []
+        for n in range(1, len(totals)):
             longer, shorter = self.ending[n][1:], self.ending[n - 1][:-1]
-            once = (longer >= 0) & learn[1:] & (self.learnt[n][longer] == 1)
-            self.once.append(np.bincount(shorter[once], minlength=len(self.grams[n - 1])))
-        self.once.append(np.zeros(len(self.grams[-1]), dtype=np.int64))
+            once = (longer >= 0) & self.learn[1:]
+            once[once] = totals[n][longer[once]] == 1
+            out.append(np.bincount(shorter[once], minlength=len(self.grams[n - 1])))
+        return out
 
     def ranges(self, order: int, bits: int) -> np.ndarray:
         """Where each hash range begins among the distinct n-grams (one more entry: the end)."""
@@ -83,6 +91,26 @@ class Block:
         edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
         return np.concatenate([[0], np.searchsorted(self.grams[order], edges), [len(self.grams[order])]])
 
+    def asks(self, number: int, counts: list[np.ndarray], bits: int) -> pa.Table:
+        """A row for each hash range: its n-grams in this block and what the block adds to their counts."""
+        rows = []
+        for n, own in enumerate(counts):
+            low = self.grams[n].astype("<u8").view(np.uint8).reshape(-1, 8)[:, : _key_bytes(n)]
+            edges = self.ranges(n, bits).tolist()
+            rows += [(number, n, k, low[a:b].tobytes(), _pack(own[a:b])) for k, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["block", "size", "range", "keys", "counts"])
+
+    def answers(self, counted: pa.Table, kind: str, orders: int, bits: int) -> list[np.ndarray]:
+        """The total counts of this block's n-grams, put together from the ranges' answers."""
+        got = {(r["size"], r["range"]): r["counts"] for r in counted.to_pylist() if r["kind"] == kind}
+        out = []
+        for n in range(orders):
+            sizes = np.diff(self.ranges(n, bits)).tolist()
+            parts = [_unpack(got[n, k], size) for k, size in enumerate(sizes) if size]
+            out.append(np.concatenate(parts or [np.zeros(0, dtype=np.int64)]))
+        return out
+
 
 def _key_bytes(order: int) -> int:
     return KEY_BYTES if order else WORD_KEY_BYTES
@@ -105,17 +133,13 @@ def _add_up(table: pa.Table) -> pa.Table:
     keys[:, :width] = np.frombuffer(b"".join(table.column("keys").to_pylist()), dtype=np.uint8).reshape(-1, width)
     found, which = np.unique(keys.view("<u8").ravel(), return_inverse=True)
     edges = np.append(0, np.cumsum(n))
-    out = {}
-    for column in ("learnt", "once"):
-        own = np.concatenate([_unpack(x, k) for x, k in zip(table.column(column).to_pylist(), n)])
-        totals = np.bincount(which, weights=own, minlength=len(found)).astype(np.int64)
-        out[column] = pa.array([_pack(totals[which[a:b]]) for a, b in zip(edges, edges[1:])], pa.binary())
-        if column == "learnt":
-            seen = [int((totals > 0).sum()), int(totals.sum())]
+    own = np.concatenate([_unpack(x, k) for x, k in zip(table.column("counts").to_pylist(), n)])
+    totals = np.bincount(which, weights=own, minlength=len(found)).astype(np.int64)
+    counts = pa.array([_pack(totals[which[a:b]]) for a, b in zip(edges, edges[1:])], pa.binary())
     # What the range holds in all is told once, in its first row.
-    types, tokens = ([x] + [0] * (len(n) - 1) for x in seen)
+    types, tokens = ([x] + [0] * (len(n) - 1) for x in (int((totals > 0).sum()), int(totals.sum())))
     kept = {c: table.column(c) for c in ("block", "size", "range")}
-    return pa.table(kept | out | {"types": pa.array(types), "tokens": pa.array(tokens)})
+    return pa.table(kept | {"counts": counts, "types": pa.array(types), "tokens": pa.array(tokens)})
 
 
 class Automaton:
@@ -190,40 +214,32 @@ def text_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
     bits = max(0, math.ceil(math.log2(max(size, 1) / 6 / RANGE_GRAMS)))
     dealt = docs.select("doc_id", "text", "learn", F.pmod(F.xxhash64("doc_id", F.lit("block")), F.lit(blocks)).alias("block"))
 
+    asked = "block long, size long, range long, keys binary, counts binary"
+    added = "block long, size long, range long, counts binary, types long, tokens long"
+
     def ask(table: pa.Table) -> pa.Table:
         block = Block(table, order)
-        rows = []
-        for n in range(order):
-            low = block.grams[n].astype("<u8").view(np.uint8).reshape(-1, 8)[:, : _key_bytes(n)]
-            edges = block.ranges(n, bits)
-            for k, (a, b) in enumerate(zip(edges.tolist(), edges[1:].tolist())):
-                if b > a:
-                    rows.append((n, k, low[a:b].tobytes(), _pack(block.learnt[n][a:b]), _pack(block.once[n][a:b])))
-        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
-        columns = [pa.array(c, t) for c, t in zip(zip(*rows), kinds)]
-        own = pa.array(np.full(len(rows), table.column("block")[0].as_py()), pa.int64())
-        return pa.table([own, *columns], ["block", "size", "range", "keys", "learnt", "once"])
-
-    asked = dealt.groupBy("block").applyInArrow(ask, "block long, size long, range long, keys binary, learnt binary, once binary")
+        return block.asks(table.column("block")[0].as_py(), block.learnt, bits)
+
+    def ask_once(table: pa.Table, counted: pa.Table) -> pa.Table:
+        block = Block(table, order)
+        return block.asks(table.column("block")[0].as_py(), block.once(block.answers(counted, "learnt", order, bits)), bits)
+
     answers = stage(
-        asked.groupBy("size", "range").applyInArrow(
-            _add_up, "block long, size long, range long, learnt binary, once binary, types long, tokens long"
-        ),
+        dealt.groupBy("block").applyInArrow(ask, asked).groupBy("size", "range").applyInArrow(_add_up, added)
+        .withColumn("kind", F.lit("learnt")),
         "ngram-counts",
     )
     total = answers.where("size = 0").agg(F.sum("types").alias("types"), F.sum("tokens").alias("tokens")).first()
     types, tokens = total["types"] or 0, total["tokens"] or 0
     id_type = docs.schema["doc_id"].dataType.simpleString()
+    if order > 1:
+        once = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(ask_once, asked)
+        answers = answers.unionByName(once.groupBy("size", "range").applyInArrow(_add_up, added).withColumn("kind", F.lit("once")))
 
     def score(table: pa.Table, counted: pa.Table) -> pa.Table:
         block = Block(table, order)
-        got = {(r["size"], r["range"]): r for r in counted.to_pylist()}
-        counts, once = [], []
-        for n in range(order):
-            edges = block.ranges(n, bits)
-            held = [(k, int(b - a)) for k, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
-            counts.append(np.concatenate([_unpack(got[n, k]["learnt"], size) for k, size in held] or [np.zeros(0, dtype=np.int64)]))
-            once.append(np.concatenate([_unpack(got[n, k]["once"], size) for k, size in held] or [np.zeros(0, dtype=np.int64)]))
+        counts, once = block.answers(counted, "learnt", order, bits), block.answers(counted, "once", order - 1, bits)
         base = (counts[0] + 0.5) / (tokens + 0.5 * (types + 1))
         automaton = Automaton(block, counts, once, base)
         words, first = block.ending[0], block.first

@@ -101,8 +101,10 @@ def test_shifted_text_keeps_most_of_its_phrases():
     assert (own == shifted).mean() > 0.8
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_probabilities_match_plain_counting(spark, order):
+@pytest.mark.parametrize("order,block_bytes", [(1, 5_000_000), (2, 5_000_000), (3, 5_000_000), (2, 10_000), (3, 10_000)])
+def test_probabilities_match_plain_counting(spark, monkeypatch, order, block_bytes):
+    monkeypatch.setattr(text_probability, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(text_probability, "RANGE_GRAMS", block_bytes // 4)
     rows = ODD + [(k, prose(k, 30, 12)) for k in range(20, 40)]
     docs = frame(spark, rows).selectExpr("*", "coalesce(doc_id % 3 <> 1, true) AS learn")
     texts = [(i, i is None or i % 3 != 1, [*WORD.findall(lower(t or "")), "<end>"]) for i, t in rows]
