@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .staging import KeyFilter, read_documents, stage
+from .staging import ROW, KeyFilter, numbered, read_documents, stage, without_rows
 from .wordbytes import IS_SPACE, RangeHasher, chain, code_points, slices, utf8
 
 PREFIX_BYTES = 64
@@ -104,9 +104,10 @@ def copy_groups(docs: DataFrame, all_digests: bool = False) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents of which an equal text stays."""
-    dropped = copy_groups(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of equal texts, whatever ids the rows have."""
+    rows = numbered(docs)
+    groups = copy_groups(rows.select(F.col(ROW).alias("doc_id"), "text"))
+    return without_rows(rows, groups.where("NOT kept").select("doc_id"))
 
 
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:

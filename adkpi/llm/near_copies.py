@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import components
-from .staging import KeyFilter, read_documents, stage
+from .staging import ROW, KeyFilter, numbered, read_documents, stage, without_rows
 from .wordbytes import chain, mix, slices, utf8, word_hashes
 
 #: Words in an n-gram, and the least similarity in percent.
@@ -244,9 +244,10 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
 
 
 def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with only the first document of each group of near copies."""
-    dropped = near_groups(docs, words, percent).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with only the first row of each group of near copies, whatever ids the rows have."""
+    rows = numbered(docs)
+    groups = near_groups(rows.select(F.col(ROW).alias("doc_id"), "text"), words, percent)
+    return without_rows(rows, groups.where("doc_id <> component_id").select("doc_id"))
 
 
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:

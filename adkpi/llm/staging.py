@@ -24,6 +24,25 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Tells the rows of a table apart that ``numbered`` has stored.
+ROW = "__row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` in a stored table, with an identity for each row: ids can be repeated or missing.
+
+    ``__row`` sorts like ``doc_id``, null last, and then by its ``number``.
+    """
+    own = (F.col("doc_id").isNull().alias("absent"), F.col("doc_id").alias("id"), F.monotonically_increasing_id().alias("number"))
+    return stage(docs.withColumn(ROW, F.struct(*own)), "rows")
+
+
+def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows`` of ``numbered`` without those whose identity is in the only column of ``dropped``, as they were before."""
+    numbers = dropped.select(F.col(f"{dropped.columns[0]}.number").alias("__dropped"))
+    return rows.join(numbers, F.col(f"{ROW}.number") == F.col("__dropped"), "left_anti").drop(ROW)
+
+
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "documents")
 

@@ -80,6 +80,15 @@ def test_near_groups_match_all_pairs(spark, words, percent):
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in got) == expected
 
 
+@pytest.mark.parametrize("drop", [exact_copies.without_copies, near_copies.one_of_each])
+def test_one_row_of_each_text_stays_whatever_its_id(spark, drop):
+    twice, shared, clean, nameless = (prose(k, 60) for k in range(4))
+    rows = [(1, twice), (1, twice), (2, shared), (3, shared), (3, clean), (None, shared), (None, nameless), (None, nameless)]
+    left = drop(frame(spark, rows))
+    assert left.schema == frame(spark, rows).schema
+    assert sorted((str(r.doc_id), r.text) for r in left.collect()) == sorted([("1", twice), ("2", shared), ("3", clean), ("None", nameless)])
+
+
 def test_components_of_chains_stars_and_pairs(spark):
     edges = [(k, k + 1) for k in range(40)] + [(1000, k) for k in range(1001, 1030)] + [(5000, 4999), (7, 7)]
     got = components(spark.createDataFrame(edges, "a long, b long")).collect()
