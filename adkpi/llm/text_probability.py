@@ -16,6 +16,7 @@ part of the automaton that its own texts can reach.
 from __future__ import annotations
 
 import math
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from .staging import learns, read_documents, stage
 from .wordbytes import chain, slices, utf8, word_hashes
 
 #: Longest n-grams counted.
-ORDER = 2
+ORDER = 3
 #: Text bytes in a block, and n-grams in a hash range, on average.
 BLOCK_BYTES, RANGE_GRAMS = 5_000_000, 1_000_000
 #: Each hash range tells its n-grams apart by so many bytes of the hash: all for words, whose
@@ -182,11 +183,16 @@ class Automaton:
             arcs.append((state[n - 1][before] * words + word)[own])
             logs.append(np.log10(probability[own]))
             targets.append((state[n] if n < order - 1 else state[n - 1][ending])[own])
-        self.arcs = dict(zip(np.concatenate(arcs).tolist(), zip(np.concatenate(logs).tolist(), np.concatenate(targets).tolist())))
-        self.failure, self.weight = self.failure.tolist(), self.weight.tolist()
+        # Plain arrays hold the numbers: an object for each would take several times the memory.
+        self.logs, self.targets = array("d", np.concatenate(logs).tobytes()), array("q", np.concatenate(targets).tobytes())
+        self.failure, self.weight = array("q", self.failure.tobytes()), array("d", self.weight.tobytes())
+        del logs, targets
+        #: The number of each arc, by the state it leaves and its word.
+        self.arcs = {key: k for k, key in enumerate(key for part in arcs for key in array("q", part.tobytes()))}
 
     def score(self, text: list[int]) -> float:
-        arcs, words, failure, weight = self.arcs, self.words, self.failure, self.weight
+        arcs, logs, targets = self.arcs, self.logs, self.targets
+        words, failure, weight = self.words, self.failure, self.weight
         state, total = 0, 0.0
         for word in text:
             arc = arcs.get(state * words + word)
@@ -194,8 +200,8 @@ class Automaton:
                 total += weight[state]
                 state = failure[state]
                 arc = arcs.get(state * words + word)
-            log, state = arc
-            total += log
+            total += logs[arc]
+            state = targets[arc]
         return total
 
 

@@ -136,6 +136,12 @@ def test_probabilities_match_plain_counting(spark, monkeypatch, order, block_byt
         assert r[:3] == e[:3] and r[3] == pytest.approx(e[3], rel=1e-6, abs=1e-3)
 
 
+def test_scores_know_two_words_back(spark):
+    rows = [(k, ("a x p", "b x q")[k % 2]) for k in range(40)] + [(100, "a x p"), (101, "a x q")]
+    got = {r.doc_id: r.score for r in text_probability.text_scores(frame(spark, rows).selectExpr("*", "doc_id < 100 AS learn")).collect()}
+    assert got[100] > got[101] + 0.5
+
+
 def test_probability_of_nothing(spark):
     docs = spark.createDataFrame([], SCHEMA + ", learn boolean")
     assert text_probability.text_scores(docs).count() == 0
