@@ -64,8 +64,8 @@ def parse(symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarra
     label = _toss(symbols, opens)
     peak = np.zeros(len(symbols), dtype=bool)
     peak[1:-1] = (label[1:-1] > label[:-2]) & (label[1:-1] > label[2:])
-    peak[opens] = True
     peak[opens[1:] - 1] = False  # the last symbol of a text has no right neighbour
+    peak[opens] = True  # also where it is the only one
     begins = np.flatnonzero(peak)
     names = RangeHasher(mix(symbols), coded=True)(begins, np.append(begins[1:], len(symbols)))
     return names, np.searchsorted(begins, first)

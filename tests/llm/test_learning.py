@@ -93,6 +93,16 @@ def test_fingerprints_of_neighbours(spark):
     assert fingerprints.neighbours(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_fingerprint_does_not_depend_on_the_texts_around():
+    import pyarrow as pa
+
+    texts = [prose(6, 300), "a", prose(6, 300), prose(7, 300), "ab", "", "a", None, "some words", prose(6, 300), "a"]
+    together = fingerprints.fingerprints(pa.array(texts))
+    for text, got in zip(texts, together):
+        assert (got == fingerprints.fingerprints(pa.array([text], pa.string()))[0]).all(), text
+    assert (together[1] != together[5]).any()
+
+
 def test_shifted_text_keeps_most_of_its_phrases():
     import pyarrow as pa
 
