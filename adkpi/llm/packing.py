@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import base64
 import bisect
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -28,6 +30,8 @@ from .wordbytes import IS_SPACE, slices, utf8
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 0
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: The same vocabulary with the tokens added to it, which stand for themselves wherever a text has them.
+TOKENIZER = "byte_bpe_50k.json"
 #: The split pattern published with the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: First bytes of the code points above U+007F that count as white space.
@@ -41,6 +45,7 @@ class BatchEncoder:
 
     The vocabulary's pattern always begins a new token at a space that a visible
     character follows, so texts are cut there and the pieces encoded on their own.
+    An added token ends the text before it and begins another one after it.
     """
 
     def __init__(self, tokenizer_dir: str):
@@ -49,6 +54,10 @@ class BatchEncoder:
         with open(os.path.join(tokenizer_dir, VOCABULARY), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        with open(os.path.join(tokenizer_dir, TOKENIZER), encoding="utf-8") as tokenizer:
+            self._added = {t["content"].encode(): t["id"] for t in json.load(tokenizer)["added_tokens"]}
+        longest_first = sorted(self._added, key=len, reverse=True)
+        self._find_added = re.compile(b"|".join(map(re.escape, longest_first)) or rb"(?!)").finditer
         self._length = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         for token, rank in ranks.items():
             self._length[rank] = len(token)
@@ -62,9 +71,14 @@ class BatchEncoder:
         visible = ~IS_SPACE[data] & ~np.isin(data, _WIDE_SPACE_LEADS)
         opens[:-1] = (data[:-1] == 0x20) & visible[1:]
         last = at[1:][at[1:] > at[:-1]] - 1
-        opens[last] = False  # what follows the last space of a text is another text
         begins_text = at[:-1][at[1:] > at[:-1]]
+        added = np.array([m.span() for m in self._find_added(data)], dtype=np.int64).reshape(-1, 2)
+        added = added[np.searchsorted(at, added[:, 0], side="right") == np.searchsorted(at, added[:, 1] - 1, side="right")]
+        opens[last] = False  # what follows the last space of a text is another text
+        opens[added[added[:, 0] > 0, 0] - 1] = False  # nor does an added token belong to the space before it
         opens[begins_text] = True
+        opens[added[:, 0]] = True
+        opens[added[added[:, 1] < len(data), 1]] = True
         begins = np.flatnonzero(opens)
         edges = np.append(begins, len(data))
         words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(begins), [None, pa.py_buffer(edges), pa.py_buffer(data)])
@@ -83,7 +97,10 @@ class BatchEncoder:
         joined = np.array(self._encoding.encode_ordinary(b"".join(w for w, s in zip(plain, spaced) if s).decode()), dtype=np.uint32)
         sizes = np.array([len(w) for w in plain], dtype=np.int64)
         cuts = np.searchsorted(np.cumsum(self._length[joined]), np.cumsum(sizes[spaced]), side="left") + 1
-        single = [self._encoding.encode_ordinary(w.decode()) for w, s in zip(plain, spaced) if not s]
+        single = [
+            [self._added[w]] if w in self._added else self._encoding.encode_ordinary(w.decode())
+            for w, s in zip(plain, spaced) if not s
+        ]
         counts = np.zeros(len(plain), dtype=np.int64)
         counts[spaced] = np.diff(cuts, prepend=0)
         counts[~spaced] = [len(x) for x in single]

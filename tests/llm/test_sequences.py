@@ -27,6 +27,17 @@ def test_encoder_equals_the_tokenizer():
     assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == expected
 
 
+def test_added_tokens_in_texts_equal_the_tokenizer():
+    end = "<|endoftext|>"
+    texts = [
+        end, f"a{end}b", f"a {end} b", f"a  {end}  b", f" {end} ", f"{end}{end} {end}\n{end}", f"x\n {end}'s", "a <|endof", "text|> b", f"é {end}é", "<|endoftext |>",
+    ]
+    whole = tokenizers.Tokenizer.from_file(os.path.join(TOKENIZER_DIR, "byte_bpe_50k.json"))
+    ids, at = packing.BatchEncoder(TOKENIZER_DIR)(pa.array(texts))
+    expected = [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
+    assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == expected
+
+
 def test_best_fit_fills_sequences():
     counts = {2048: 3, 1500: 5, 548: 4, 500: 7, 48: 9, 1: 100}
     runs = packing.best_fit(counts, 2048)
