@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ratios import safe_ratio
+from .mart import is_success
 
 AD_MEASURES = ["impressions", "clicks", "cost"]
 PAYMENT_MEASURES = ["payment_attempts", "conversions", "revenue"]
@@ -154,6 +155,110 @@ def diagnose(wide: DataFrame, key_name: str | None = "campaign_id") -> DataFrame
     )
 
 
+# Revenue as a product: impressions x clicks per impression x attempts per click
+# x conversions per attempt x revenue per conversion.
+REVENUE_FACTORS = ["impressions", "ctr", "attempt_rate", "payment_success_rate", "order_value"]
+
+
+def explain_revenue_change(wide: DataFrame) -> DataFrame:
+    """Split each day's revenue change into the effects of the five revenue factors.
+
+    ``wide`` holds business-wide changes (``kpi_changes_wide(mart, "date")``).  A
+    factor's effect is the logarithmic mean of both days' revenue times the
+    logarithm of the factor's growth, so the five effects add up to the change
+    with nothing left over.  They are NULL unless every count and the revenue
+    exceed 0 on both days.  ``main_factor`` is the one with the largest effect in
+    the direction of the change.
+    """
+    counts = ["impressions", "clicks", "payment_attempts", "conversions", "revenue"]
+    known = F.lit(True)
+    for c in counts:
+        known = known & (F.col(c) > 0) & (F.col(f"{c}_previous") > 0)
+    change = F.col("revenue") - F.col("revenue_previous")
+    mean = F.when(change == 0, F.col("revenue")).otherwise(change / F.log1p(change / F.col("revenue_previous")))
+    growth = {c: F.log(F.col(c) / F.col(f"{c}_previous")) for c in counts}
+    steps = [growth["impressions"], *[growth[b] - growth[a] for a, b in zip(counts, counts[1:])]]
+    effects = [F.when(known, mean * step).alias(f"{f}_effect") for f, step in zip(REVENUE_FACTORS, steps)]
+    split = wide.where(F.col("revenue_previous").isNotNull()).select(
+        "date", "revenue", F.col("revenue_previous").alias("previous"), change.alias("change"), *effects
+    )
+    ranked = F.array_max(F.array(*[
+        F.struct((F.signum("change") * F.col(f"{f}_effect")).alias("effect"), F.lit(-i).alias("place"), F.lit(f).alias("name"))
+        for i, f in enumerate(REVENUE_FACTORS)
+    ]))
+    decided = (F.col("change") != 0) & F.col("impressions_effect").isNotNull()
+    return split.withColumn("main_factor", F.when(decided, ranked["name"]))
+
+
+def payment_failure_reasons(patterns: DataFrame, payments: DataFrame) -> DataFrame:
+    """Failed attempts by reason on each campaign-day with the ``payment_failure`` pattern and the day before.
+
+    ``patterns`` is the result of ``diagnose``.  Reasons that appear or vanish
+    count 0 on the other day; NULL and the empty text are reasons of their own.
+    """
+    failed = (
+        payments.where(~F.coalesce(is_success(), F.lit(False)) & F.col("date").isNotNull() & F.col("campaign_id").isNotNull())
+        .groupBy("date", "campaign_id", "fail_reason")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    none = F.lit(0).cast("bigint")
+    both_days = failed.select(
+        "campaign_id", "fail_reason",
+        F.inline(F.array(
+            F.struct("date", F.col("n").alias("failures"), none.alias("previous_failures")),
+            F.struct(F.date_add("date", 1).alias("date"), none.alias("failures"), F.col("n").alias("previous_failures")),
+        )),
+    )
+    days = patterns.where(F.col("pattern") == "payment_failure").select("date", "campaign_id")
+    counts = (
+        both_days.join(days, ["date", "campaign_id"])
+        .groupBy("date", "campaign_id", "fail_reason")
+        .agg(F.sum("failures").alias("failures"), F.sum("previous_failures").alias("previous_failures"))
+    )
+    return counts.withColumn("increase", F.col("failures") - F.col("previous_failures"))
+
+
+# A value is compared with those of the same weekday in the weeks before it.
+HISTORY_WEEKS = 8
+LEAST_HISTORY = 4
+
+
+def weekday_anomalies(daily: DataFrame, spreads: float = 5.0, threshold: float = 0.3) -> DataFrame:
+    """KPI values far from what their weekday usually brings.
+
+    ``daily`` holds ``level, date, key`` and a column per metric.  The baseline is the
+    median of up to eight earlier values 7, 14, ... days before, the spread their
+    median distance from it; both ignore single odd days.  A value is reported
+    when at least four earlier ones exist and it lies more than ``spreads``
+    spreads and at least ``threshold`` of the baseline away.  A window holds one
+    key's days of one weekday.
+    """
+    day = F.unix_date("date")
+    weeks_before = (
+        Window.partitionBy("level", "key", F.pmod(day, F.lit(7))).orderBy(day).rangeBetween(-7 * HISTORY_WEEKS, -7)
+    )
+    past = daily.withColumn("_past", F.collect_list(F.struct(*METRICS)).over(weeks_before)).where(
+        F.size("_past") >= LEAST_HISTORY
+    )
+    entries = F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).alias("value"), F.sort_array(F.col("_past")[m]).alias("_history"))
+        for m in METRICS
+    ])
+
+    def median(values: Column) -> Column:
+        n = F.size(values)
+        return (values[F.floor((n - 1) / 2).cast("int")] + values[F.floor(n / 2).cast("int")]) / 2
+
+    rows = past.select("level", "date", "key", F.inline(entries)).withColumn("baseline", median(F.col("_history")))
+    distances = F.sort_array(F.transform("_history", lambda v: F.abs(v - F.col("baseline"))))
+    distance = F.abs(F.col("value") - F.col("baseline"))
+    return (
+        rows.withColumn("_distances", distances).withColumn("spread", median(F.col("_distances")))
+        .where((distance > F.col("spread") * spreads) & (distance >= F.abs("baseline") * threshold))
+        .select("level", "date", "key", "metric", "value", "baseline", "spread")
+    )
+
+
 def campaign_funnel(mart: DataFrame) -> DataFrame:
     """Per campaign over its dated rows: impressions -> clicks -> attempts -> conversions.
 

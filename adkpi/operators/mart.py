@@ -64,22 +64,23 @@ def ad_daily(ads: DataFrame) -> DataFrame:
     )
 
 
-def pay_daily(payments: DataFrame) -> DataFrame:
-    """Attempts, conversions and successful revenue per date and campaign.
+def payment_sums() -> list[Column]:
+    """Attempts, conversions and successful revenue of payment rows.
 
     Every row is an attempt, conversions are rows with ``success_yn = 'Y'``
     exactly, and revenue sums their amounts with NULL counted as 0.
     """
-    return payments.groupBy(*CAMPAIGN_DAY).agg(
+    amounts = F.sum(F.when(is_success(), F.coalesce(F.col("amount"), F.lit(0))))
+    return [
         F.count(F.lit(1)).alias("payment_attempts"),
         F.count_if(is_success()).alias("conversions"),
-        F.coalesce(
-            F.sum(F.when(is_success(), F.coalesce(F.col("amount"), F.lit(0)))),
-            F.lit(0),
-        )
-        .cast("decimal(22,2)")
-        .alias("revenue"),
-    )
+        F.coalesce(amounts, F.lit(0)).cast("decimal(22,2)").alias("revenue"),
+    ]
+
+
+def pay_daily(payments: DataFrame) -> DataFrame:
+    """Payment sums per date and campaign."""
+    return payments.groupBy(*CAMPAIGN_DAY).agg(*payment_sums())
 
 
 def join_ad_payments(ad: DataFrame, pay: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ diagnoses, model context, sessions, reconciliation and quality checks."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import changes, context, quality, reconcile, requests, sessions
+from ..operators import attribution, changes, context, quality, reconcile, requests, sessions
 from ..schemas import AD_EVENT_LOG, AD_EVENT_SCHEMA, PAYMENT_LOG, PAYMENT_SCHEMA
 from ..sources.logs import read_logs, read_table
 from ..sources.store import Workspace
@@ -92,6 +93,24 @@ def diagnose_patterns_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
     return changes.diagnose(wide, None)
 
 
+def weekday_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """KPI values unusual for their weekday, per campaign, per channel and business-wide."""
+    m = _mart_once(spark, base_dir, "weekdays")
+    levels = [changes.daily_metrics(m, by).withColumn("level", F.lit(by)) for by in ("campaign", "channel", "date")]
+    return changes.weekday_anomalies(levels[0].unionByName(levels[1]).unionByName(levels[2]))
+
+
+def explain_revenue_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day: how much traffic, clicks, checkouts, payment success and order value moved revenue."""
+    return changes.explain_revenue_change(changes.kpi_changes_wide(lenient_mart(spark, base_dir), "date"))
+
+
+def payment_failure_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The failure reasons behind every campaign-day diagnosed as a payment failure."""
+    _, payments = read_logs(spark, base_dir)
+    return changes.payment_failure_reasons(diagnose_patterns(spark, base_dir), payments)
+
+
 def campaign_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per campaign: impressions, clicks, payment attempts and conversions with stage rates."""
     return changes.campaign_funnel(lenient_mart(spark, base_dir))
@@ -116,6 +135,18 @@ def sessionize(spark: SparkSession, base_dir: str) -> DataFrame:
     return sessions.sessionize(ads)
 
 
+def revenue_by_last_click(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All payments by the channel and country of the user's last click on the paid campaign."""
+    return attribution.revenue_by_last_click(*read_logs(spark, base_dir))
+
+
+def locate_revenue_drop(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The narrowest campaign, channel and country combinations behind each day's revenue drop."""
+    ws = Workspace(spark, "revenue-drop")
+    credited = ws.write_parquet(revenue_by_last_click(spark, base_dir), "revenue_by_last_click")
+    return attribution.locate_revenue_drop(credited)
+
+
 def orphan_payment_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payment campaign-days that no ad row matches, so the mart loses them."""
     ads, payments = read_logs(spark, base_dir)

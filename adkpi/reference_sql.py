@@ -68,4 +68,14 @@ def statements() -> dict[str, str]:
         mart + _ops("kpi_changes_date") + _ops("diagnose_select")
         + f"SELECT date, pattern, {evidence} FROM fired"
     )
+    out["payment_failure_reasons"] = (
+        mart + _ops("kpi_changes_campaign") + _ops("diagnose_select") + _ops("payment_failure_reasons")
+    )
+    out["explain_revenue_change"] = mart + _ops("kpi_changes_date") + _ops("explain_revenue_change")
+    out["weekday_anomalies"] = " UNION ALL ".join(
+        "(" + mart + _ops(f"kpi_changes_{level}") + _ops("weekday_anomalies").replace("{level}", level) + ")"
+        for level in ("campaign", "channel", "date")
+    )
+    for name in ("revenue_by_last_click", "locate_revenue_drop"):
+        out[name] = _ops("last_click_cte") + _ops(name)
     return out
