@@ -108,21 +108,18 @@ def kpi_changes_wide(mart: DataFrame, by: str) -> DataFrame:
     return out.drop("_adjacent")
 
 
+def change_entries(metrics: list[str]) -> Column:
+    """The changes of a wide row as an array of ``metric, value, previous, change``."""
+    return F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).alias("value"),
+                 F.col(f"{m}_previous").alias("previous"), F.col(f"{m}_change").alias("change"))
+        for m in metrics
+    ])
+
+
 def kpi_changes(mart: DataFrame, by: str) -> DataFrame:
     """Long form: one row per (date, key, metric) with value, previous and change."""
-    wide = kpi_changes_wide(mart, by)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(m).alias("metric"),
-                F.col(m).alias("value"),
-                F.col(f"{m}_previous").alias("previous"),
-                F.col(f"{m}_change").alias("change"),
-            )
-            for m in METRICS
-        ]
-    )
-    return wide.select("date", "key", F.inline(entries))
+    return kpi_changes_wide(mart, by).select("date", "key", F.inline(change_entries(METRICS)))
 
 
 def detect_anomaly(changes: DataFrame, threshold: float = 0.3) -> DataFrame:
@@ -142,15 +139,17 @@ def _rule(bounds) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+def fired_patterns() -> Column:
+    """Names of the rules that fire on a wide row."""
+    return F.array_compact(F.array(*[F.when(_rule(b), F.lit(name)) for name, b in PATTERNS.items()]))
+
+
 def diagnose(wide: DataFrame, key_name: str | None = "campaign_id") -> DataFrame:
     """One row per (date, key, pattern) that fires, with six change rates as evidence."""
-    fired = F.array_compact(
-        F.array(*[F.when(_rule(b), F.lit(name)) for name, b in PATTERNS.items()])
-    )
     keys = ["date"] + ([F.col("key").alias(key_name)] if key_name else [])
     return wide.select(
         *keys,
-        F.explode(fired).alias("pattern"),
+        F.explode(fired_patterns()).alias("pattern"),
         *[F.col(f"{m}_change").alias(f"{m}_change") for m in EVIDENCE],
     )
 
