@@ -107,10 +107,13 @@ def code_points(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return np.diff(leads[at])
 
 
-def word_ranges(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Begin and end of every word, and the first word of each text (one more entry: the count)."""
+def word_ranges(data: np.ndarray, at: np.ndarray, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin and end of every word, and the first word of each text (one more entry: the count).
+
+    ``between`` tells for each byte value whether it separates words.
+    """
     solid = np.zeros(len(data) + 1, dtype=bool)
-    solid[:-1] = ~IS_SPACE[data]
+    solid[:-1] = ~between[data]
     begins, ends = solid[:-1].copy(), solid[:-1].copy()
     begins[1:] &= ~solid[:-2]
     ends[:-1] &= ~solid[1:-1]
