@@ -4,11 +4,13 @@ A request names a period and up to three single-value filters; ``(ALL)`` or
 NULL turns a filter off and a NULL bound means the mart's first or last
 date.  Instead of filtering the mart once per request (or pairing every
 request with every mart row), the mart is rolled up once per date over the
-filter patterns the requests use (``GROUPING SETS``, at most eight), each
-request is expanded to the
-dates of its period clipped to the mart's dates, and the two meet in an
-equi-join on ``(date, pattern, filter values)``: each request-date matches at
-most one rolled-up row.
+filter patterns the requests use (``GROUPING SETS``, at most eight), and meets
+the requests in an equi-join on the pattern and the filter values.
+
+Daily figures join on the date.  Totals over a period join on blocks of 1, 2, 4,
+8, ... days: the mart is summed over each aligned block once, and any period is
+made of a few of them, at most two of each length.  So a period of years reads
+some twenty rows per campaign, not one per day.
 """
 
 from __future__ import annotations
@@ -61,20 +63,55 @@ def _pattern(requests_cols: dict[str, Column], grouped: set[str] | None = None)
     return gid.cast("int")
 
 
-def request_dates(requests: DataFrame, mart: DataFrame) -> DataFrame:
-    """One row per request and date of its effective period that the mart can have.
+def _clipped(requests: DataFrame, mart: DataFrame) -> DataFrame:
+    """``requests`` with ``_lo`` and ``_hi``, their effective period clipped to the mart's dates.
 
-    The period is clipped to the mart's first and last date, so a request
-    reaching far past the data costs no more than the data's span; a reversed
-    period gives no dates.
+    A request reaching far past the data costs no more than the data's span; a
+    reversed period has ``_lo > _hi``.
     """
     p = effective_periods(requests, mart)
-    lo = F.greatest("eff_start", "_mart_first")
-    hi = F.least("eff_end", "_mart_last")
-    days = F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 DAY"))).otherwise(
-        F.array().cast("array<date>")
+    return p.withColumn("_lo", F.greatest("eff_start", "_mart_first")).withColumn("_hi", F.least("eff_end", "_mart_last"))
+
+
+def request_dates(requests: DataFrame, mart: DataFrame) -> DataFrame:
+    """One row per request and date of its effective period that the mart can have."""
+    days = F.when(F.col("_lo") <= F.col("_hi"), F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY")))
+    return _clipped(requests, mart).select("request_id", "channel", "campaign", "country", F.explode(days).alias("date"))
+
+
+# Blocks are numbered from the mart's first date: block b of level k holds the 2^k days from b * 2^k.
+_BLOCK = ["level", "block"]
+
+
+def _levels(days: str) -> str:
+    """SQL for the levels of which a block can lie within ``days`` days."""
+    return f"sequence(0, length(bin({days})) - 1)"
+
+
+def request_blocks(requests: DataFrame, mart: DataFrame) -> DataFrame:
+    """One row per request and date block; a request's blocks are disjoint and make up its period.
+
+    From each end, level by level, a block is taken where the next longer one
+    would reach beyond the period.
+    """
+    begins = F.expr("datediff(_lo, _mart_first)").alias("_begin")
+    ends = F.expr("datediff(_hi, _mart_first) + 1").alias("_end")
+    periods = _clipped(requests, mart).where("_lo <= _hi").select("request_id", "channel", "campaign", "country", begins, ends)
+    edges = periods.select("*", F.explode(F.expr(_levels("_end"))).alias("level")).selectExpr(
+        "*", "(_begin + shiftleft(1, level) - 1) div shiftleft(1, level) AS _first", "_end div shiftleft(1, level) AS _after"
+    )
+    taken = F.expr("filter(array(if(_first % 2 = 1, _first, null), if(_after % 2 = 1, _after - 1, null)), b -> b IS NOT NULL)")
+    return edges.where("_first < _after").select(
+        "request_id", "channel", "campaign", "country", "level", F.explode(taken).alias("block")
     )
-    return p.select("request_id", "channel", "campaign", "country", F.explode(days).alias("date"))
+
+
+def in_blocks(cube: DataFrame, mart: DataFrame) -> DataFrame:
+    """The rolled-up rows of ``cube`` summed over every date block."""
+    first, last = (mart.select(f("date")).scalar() for f in (F.min, F.max))
+    days = cube.withColumn("_day", F.date_diff("date", first)).withColumn("_days", F.date_diff(last, first) + 1)
+    blocks = days.withColumn("level", F.explode(F.expr(_levels("_days")))).withColumn("block", F.expr("_day div shiftleft(1, level)"))
+    return blocks.groupBy(*_BLOCK, "gid", *[c for _, c in DIMENSIONS]).agg(*[F.sum(c).alias(c) for c in _SUMS])
 
 
 def needed_patterns(requests: DataFrame, grouped: set[str] | None = None) -> list[int]:
@@ -119,13 +156,15 @@ def rolled_up(mart: DataFrame, patterns: list[int] | None = None) -> DataFrame:
     )
 
 
-def _match(rd: DataFrame, cube: DataFrame, grouped: set[str] | None = None) -> DataFrame:
-    """Join request-dates with the rolled-up rows of their filter pattern."""
+def _match(rd: DataFrame, cube: DataFrame, on: list[str], grouped: set[str] | None = None) -> DataFrame:
+    """Join requests with the rolled-up rows of their dates or blocks (``on``) and filter pattern."""
     cols = {name: rd[name] for name, _ in DIMENSIONS}
     r = rd.withColumn("_gid", _pattern(cols, grouped))
     for name, _ in DIMENSIONS:
         r = r.withColumn(f"_k_{name}", F.when(_is_off(F.col(name)), F.lit(None)).otherwise(F.col(name)))
-    cond = (r["date"] == cube["date"]) & (r["_gid"] == cube["gid"])
+    cond = r["_gid"] == cube["gid"]
+    for c in on:
+        cond = cond & (r[c] == cube[c])
     for name, column in DIMENSIONS:
         if grouped is not None and name in grouped:
             # Grouped dimension: any value, but a filter on it still applies.
@@ -133,7 +172,7 @@ def _match(rd: DataFrame, cube: DataFrame, grouped: set[str] | None = None) -> D
         else:
             cond = cond & r[f"_k_{name}"].eqNullSafe(cube[column])
     return r.join(cube, cond, "inner").select(
-        r["request_id"], r["date"], *[cube[c] for _, c in DIMENSIONS], *[cube[c] for c in _SUMS]
+        r["request_id"], *[r[c] for c in on], *[cube[c] for _, c in DIMENSIONS], *[cube[c] for c in _SUMS]
     )
 
 
@@ -158,7 +197,7 @@ def _rates() -> list[Column]:
 def request_summaries(requests: DataFrame, mart: DataFrame, patterns: list[int] | None = None) -> DataFrame:
     """Per request: the five sums and three rates of its slice (zeros when empty)."""
     patterns = needed_patterns(requests) if patterns is None else patterns
-    matched = _match(request_dates(requests, mart), rolled_up(mart, patterns))
+    matched = _match(request_blocks(requests, mart), in_blocks(rolled_up(mart, patterns), mart), _BLOCK)
     per_request = matched.groupBy("request_id").agg(*_sums())
     ids = requests.select("request_id")
     return ids.join(per_request, "request_id", "left").select(
@@ -177,7 +216,7 @@ def request_kpi_cards(requests: DataFrame, mart: DataFrame) -> DataFrame:
 
 def request_daily_trend(requests: DataFrame, mart: DataFrame) -> DataFrame:
     """Per request and date present in its slice: sums and rates of that day."""
-    matched = _match(request_dates(requests, mart), rolled_up(mart, needed_patterns(requests)))
+    matched = _match(request_dates(requests, mart), rolled_up(mart, needed_patterns(requests)), ["date"])
     return (
         matched.groupBy("request_id", "date")
         .agg(*_sums())
@@ -196,8 +235,8 @@ def request_breakdown(
     """
     column = dict(DIMENSIONS)[dimension]
     patterns = needed_patterns(requests, {dimension}) if patterns is None else patterns
-    cube = rolled_up(mart, patterns)
-    matched = _match(request_dates(requests, mart), cube, grouped={dimension})
+    cube = in_blocks(rolled_up(mart, patterns), mart)
+    matched = _match(request_blocks(requests, mart), cube, _BLOCK, grouped={dimension})
     per_value = (
         matched.where(F.col(column).isNotNull())
         .groupBy("request_id", column)

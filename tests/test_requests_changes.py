@@ -100,6 +100,22 @@ def test_breakdowns_and_payload(spark):
     assert payload[3].breakdown.by_channel == [] and payload[3].summary.impressions == 0
 
 
+def test_date_blocks_make_up_every_period(spark):
+    """All periods within 21 days: their blocks cover each day once, at most two of a length."""
+    last = 20
+    mart = spark.createDataFrame([(DAY0,), (DAY0 + dt.timedelta(days=last),)], "date date")
+    periods = [(a, b) for a in range(last + 1) for b in range(a, last + 1)]
+    rows = [(i, DAY0 + dt.timedelta(days=a), DAY0 + dt.timedelta(days=b), None, None, None) for i, (a, b) in enumerate(periods)]
+    asked = spark.createDataFrame(rows, "request_id bigint, start_date date, end_date date, channel string, campaign string, country string")
+    days, sizes = {}, {}
+    for r in requests.request_blocks(asked, mart).collect():
+        days.setdefault(r.request_id, []).extend(range(r.block << r.level, (r.block + 1) << r.level))
+        sizes.setdefault(r.request_id, []).append(r.level)
+    for i, (a, b) in enumerate(periods):
+        assert sorted(days[i]) == list(range(a, b + 1))
+        assert max(sizes[i].count(level) for level in sizes[i]) <= 2
+
+
 def brute_changes(rows, key_index):
     per = {}
     for r in rows:
