@@ -15,8 +15,9 @@ from .fixtures import (
     EDGE_ADS,
     EDGE_MART,
     EDGE_PAYMENTS,
-    SAMPLE_ADS,
-    SAMPLE_PAYMENTS,
+    SHOP_ADS,
+    SHOP_MART,
+    SHOP_PAYMENTS,
     ads_from_csv,
     mart_tuple,
     payments_from_csv,
@@ -30,21 +31,18 @@ def build(spark, ads_text, pay_text, on_overflow="null"):
     return mart_ops.daily_campaign_kpi(ads, pays, AT, on_overflow)
 
 
-def test_sample_scenario(spark):
-    m = build(spark, SAMPLE_ADS, SAMPLE_PAYMENTS, "fail")
+def test_shop_scenario(spark):
+    m = build(spark, SHOP_ADS, SHOP_PAYMENTS, "fail")
     assert [(f.name, f.dataType) for f in m.schema] == [(f.name, f.dataType) for f in MART_SCHEMA]
     got = sorted(mart_tuple(r) for r in m.collect())
-    assert got == [
-        ("2026-01-01", "C001", "search", "KR", 2, 2, "1.000000", 2, 2, "1.000000", "60000.00", "0.1200", "1.000000", "500000.000000"),
-        ("2026-01-02", "C002", "social", "KR", 1, 1, "1.000000", 1, 1, "1.000000", "30000.00", "0.0600", "1.000000", "500000.000000"),
-    ]
+    assert got == SHOP_MART
     assert {str(r["updated_at"]) for r in m.collect()} == {"2026-01-03 00:00:00.123456"}
 
 
-def test_sample_cards_text(spark):
-    m = build(spark, SAMPLE_ADS, SAMPLE_PAYMENTS)
+def test_shop_cards_text(spark):
+    m = build(spark, SHOP_ADS, SHOP_PAYMENTS)
     cards = format_kpi_cards(explore.kpi_cards(explore.filter_date_range(m))).first()
-    assert tuple(cards) == ("3", "3", "90,000.00", "0.1800", "500,000.00")
+    assert tuple(cards) == ("6", "3", "68.70", "4.3750", "15.70")
 
 
 def test_edge_mart(spark):
