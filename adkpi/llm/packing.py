@@ -123,7 +123,7 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, size: int = SEQUENCE_TOKEN
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = BatchEncoder(tokenizer_dir)
         for batch in batches:
-            for rows in slices(batch, size=24_000_000):
+            for rows in slices(batch, size=4_000_000):
                 ids, at = encode(rows.column("text"))
                 out: dict[str, list] = {k: [] for k in ("row", "piece", "start", "length", "ids_crc32", "ids")}
                 for row, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist())):
