@@ -1,7 +1,7 @@
 """Group documents whose word n-grams overlap, by a prefix-filtering similarity join.
 
-A text's n-grams are sorted rarest first.  Two similar sets must share one of their
-first few, so only these are joined.  Length, position and suffix bounds drop most
+A text's n-grams are sorted rarest first, by the frequencies of their words.  Two
+similar sets must share one of their first few, so only these are joined.  Length, position and suffix bounds drop most
 candidates, and each pair left is compared once on its full sets.
 
 Equal sets are one from the start.  Of all sets that share an n-gram, the one with
@@ -26,27 +26,36 @@ from .wordbytes import chain, mix, slices, utf8, word_hashes
 
 #: Words in an n-gram, and the least similarity in percent.
 WORDS, PERCENT = 4, 85
-#: Counters of the frequency table.  N-grams share them, which only blurs the order.
-COUNTERS, SEGMENT = 1 << 22, 1 << 12
+#: Counters of the frequency table.  Words share them, which only blurs the order.
+COUNTERS, SEGMENT = 1 << 20, 1 << 12
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     """The sorted n-gram hashes of each text; a shorter text is one n-gram, an empty one has none."""
+    return [np.unique(grams) for grams, _ in _shingles(texts, words)]
+
+
+def _shingles(texts: pa.Array, words: int, levels: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray | None]]:
+    """Each text's n-gram hashes in order and, given the ``levels`` of words, how common their words are."""
     hashes, first = word_hashes(*utf8(texts))
-    grams = hashes
+    grams, common = hashes, None
+    if levels is not None:
+        of_words = levels[(hashes % COUNTERS).astype(np.int64)].astype(np.int16)
+        common = of_words.copy()
     for k in range(1, words):
         if len(hashes) > k:
             grams = chain(grams[:-1], hashes[k:])
-    out = []
+            if common is not None:
+                common = common[:-1] + of_words[k:]
     for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
         if b - a >= words:
-            out.append(np.unique(grams[a : b - words + 1]))
+            part = slice(a, b - words + 1)
+            yield grams[part], None if common is None else common[part]
         else:
             whole = hashes[a : min(a + 1, b)]
             for k in range(a + 1, b):
                 whole = chain(whole, hashes[k : k + 1])
-            out.append(mix(whole + np.uint64(b - a)))
-    return out
+            yield mix(whole + np.uint64(b - a)), np.zeros(len(whole), dtype=np.int16)
 
 
 def _set_key(grams: np.ndarray) -> int:
@@ -54,25 +63,28 @@ def _set_key(grams: np.ndarray) -> int:
     return int(mix(np.array([mix(grams ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64) + np.uint64(len(grams))])).view(np.int64)[0])
 
 
-def _frequency_levels(texts: DataFrame, words: int) -> np.ndarray:
-    """How common the n-grams of each counter are, over all texts, on a rough logarithmic scale."""
+def _frequency_levels(texts: DataFrame) -> np.ndarray:
+    """How common the words of each counter are, over all texts, on a rough logarithmic scale.
+
+    There are far fewer words than n-grams, so the table serves a corpus of any size,
+    and the sum over an n-gram's words estimates how often the n-gram occurs by chance.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, dtype=np.uint32)
+        total = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
             for rows in slices(batch):
-                grams = np.concatenate(shingle_sets(rows.column("text"), words))
-                np.add.at(total, (grams % COUNTERS).astype(np.int64), 1)
-        # A task's counts are small; those that aren't are common enough at 255.
-        parts = [p.tobytes() for p in np.minimum(total, 255).astype(np.uint8).reshape(-1, SEGMENT)]
+                hashes, _ = word_hashes(*utf8(rows.column("text")))
+                total += np.bincount((hashes % COUNTERS).astype(np.int64), minlength=COUNTERS)
+        parts = [p.tobytes() for p in total.reshape(-1, SEGMENT)]
         yield pa.RecordBatch.from_arrays([pa.array(range(len(parts))), pa.array(parts)], ["segment", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for segment, counts in zip(batch.column("segment").to_pylist(), batch.column("counts").to_pylist()):
-                sums[segment] = sums.get(segment, 0) + np.frombuffer(counts, dtype=np.uint8).astype(np.float64)
-        levels = [np.minimum(8 * np.log2(1 + s), 255).astype(np.uint8).tobytes() for s in sums.values()]
+                sums[segment] = sums.get(segment, 0) + np.frombuffer(counts, dtype=np.int64)
+        levels = [np.minimum(6 * np.log2(1 + s), 255).astype(np.uint8).tobytes() for s in sums.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(levels, pa.binary())], ["segment", "counts"])
 
     schema = "segment long, counts binary"
@@ -97,13 +109,14 @@ class _Prefixes:
         for batch in batches:
             for rows in slices(batch):
                 found = []
-                for grams in shingle_sets(rows.column("text"), self.words):
+                for shingles, common in _shingles(rows.column("text"), self.words, self.levels):
+                    grams, place = np.unique(shingles, return_index=True)
                     key = _set_key(grams)
                     if not len(grams) or key in seen:
                         continue
                     seen.add(key)
                     n = len(grams)
-                    order = np.lexsort((grams, self.levels[(grams % COUNTERS).astype(np.int64)]))
+                    order = np.lexsort((grams, common[place]))
                     size = n + self.percent * n // -100 + 1
                     low = np.cumsum((grams[order] >> np.uint64(63) == 0)[::-1])[::-1][:size]
                     head = grams[order[:size]].view(np.int64)
@@ -186,7 +199,7 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), keys], ["doc_id", "n_shingles", "key"])
 
     members = stage(texts.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, key long"), "members")
-    levels = _frequency_levels(texts, words)
+    levels = _frequency_levels(texts)
 
     heads = _Prefixes(levels, words, percent)
     repeated = texts.select("text").mapInArrow(heads, heads.schema).groupBy("gram").agg(F.count("*").alias("rows")).where("rows > 1")
