@@ -4,7 +4,9 @@ The patterns find e-mail addresses, IP addresses, card and phone numbers in thei
 usual forms.  The random field then judges the other words that hold a digit or an
 ``@``.  Neighbouring words share a potential, and so do distant words that repeat
 or resemble each other; messages passed along both kinds of links make their labels
-agree, so a number found once is also found where it is written another way.
+agree, so a number found once is also found where it is written another way.  What a
+word's digits rule out (a card number with a wrong checksum, a phone number with
+too few digits) no message can bring back.
 """
 
 from __future__ import annotations
@@ -79,7 +81,7 @@ class Words:
     def __init__(self, text: str, spans: list[Span]):
         every = [m.span() for m in _WORD.finditer(text)]
         held = [i for i, (a, b) in enumerate(every) if re.search(r"[0-9@]", text[a:b])]
-        self.spans, self.labels, self.features = [], [], []
+        self.spans, self.labels, self.features, self.possible = [], [], [], []
         self.near, self.far, last = [], [], {}
         ordered, k = sorted((a, b, kind) for kind, a, b in spans), 0
         reach = np.maximum.accumulate([b for _, b, _ in ordered]) if ordered else []
@@ -94,6 +96,7 @@ class Words:
             over = next((kind for s, e, kind in ordered[k : k + len(KINDS)] if s < b and e > a), None)
             self.labels.append(0 if over is None else over + 1)
             self.features.append(self._describe(word, text[slice(*every[i - 1])] if i else ""))
+            self.possible.append(self._possible(word))
             if node and held[node - 1] == i - 1:
                 self.near.append((node - 1, node))
             for key in self._keys(word[left:right]):
@@ -103,11 +106,19 @@ class Words:
 
     @staticmethod
     def _describe(word: str, before: str) -> list[int]:
-        shape = re.sub(r"[^\W\d_]", "a", re.sub(r"[0-9]", "9", word[:64]))
+        shape = re.sub(r"[^\W\d_]", "a", re.sub(r"[0-9]", "9", word))
         short = re.sub(r"(.)\1+", r"\1", shape)
         facts = (f"w{short}", f"d{min(shape.count('9'), 20)}", f"p{before[-12:].lower()}", f"s{word.count('.')}", f"@{'@' in word}")
         return [zlib.crc32(f.encode()) % FEATURE_BUCKETS for f in facts]
 
+    @staticmethod
+    def _possible(word: str) -> list[bool]:
+        """Which labels (none, then ``KINDS``) the word's digits leave open."""
+        groups = re.findall(r"[0-9]+", word)
+        digits = "".join(groups)
+        address = len(groups) == 4 and all(len(g.lstrip("0")) < 4 and int(g) < 256 for g in groups)
+        return [True, True, address, 13 <= len(digits) <= 19 and _luhn(digits), 9 <= len(digits) <= 15]
+
     @staticmethod
     def _keys(word: str) -> set[str]:
         """What a word has in common with other ways to write the same: its last digits, its name part."""
@@ -155,6 +166,7 @@ class SkipChainField:
         """Each word's label probabilities after message passing; the patterns' finds are certain."""
         n = len(KINDS) + 1
         own = self.single[np.array(words.features)].sum(axis=1)
+        own = np.where(words.possible, own, -30.0)
         own -= np.logaddexp.reduce(own, axis=1, keepdims=True)
         labels = np.array(words.labels)
         own[labels > 0] = np.where(np.eye(n)[labels[labels > 0]] > 0, 0.0, -30.0)

@@ -84,6 +84,8 @@ def fit_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps:
     the good ones' share.  A share that turns negative only shows overfitting, so
     such steps go back up.
     """
+    if not len(positive) or not len(unlabelled):
+        return np.zeros(positive.shape[1])
     w = np.zeros(positive.shape[1])
     m, v = np.zeros_like(w), np.zeros_like(w)
     sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
@@ -99,25 +101,46 @@ def fit_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps:
     return w
 
 
+def good_share(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among the unlabelled ones, from features alone.
+
+    Above any score lie at least as many unlabelled texts as the good ones among them,
+    so each threshold gives an upper bound; the lowest is taken, with an allowance
+    for thresholds that few texts pass.  Each half of the texts is bounded with scores
+    learnt from the other.
+    """
+    bounds = []
+    for learnt, other in ((0, 1), (1, 0)):
+        w = fit_risk(positive[learnt::2], unlabelled[learnt::2], 0.5)
+        good, any_ = np.sort(positive[other::2] @ w), np.sort(unlabelled[other::2] @ w)
+        if not len(good) or not len(any_):
+            return 0.5
+        above = 1 - np.arange(len(good)) / len(good)
+        any_above = 1 - np.searchsorted(any_, good) / len(any_)
+        allowance = (np.sqrt(1 / len(good)) + np.sqrt(1 / len(any_))) / above
+        best = int((any_above / above + allowance).argmin())
+        bounds.append(any_above[best] / above[best])
+    return float(np.clip(np.mean(bounds), 0.01, 0.99))
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """Weights learnt from texts marked good in ``labels`` (``doc_id, quality``) and from ``docs`` as they are.
 
-    The class prior is the good texts' share among the marked ones.  Null marks
-    are passed over.  Without any good text all scores are 0.
+    Texts marked bad are not needed: the class prior is estimated from the unlabelled
+    ones.  Null marks are passed over.  Without any good text all scores are 0.
     """
-    marked = labels.where("quality IS NOT NULL").select("doc_id", "quality")
-    known = marked.agg(F.avg("quality").alias("prior"), F.sum("quality").alias("good")).first()
-    if not known["good"]:
+    marked = labels.where("quality = 1").select("doc_id")
+    known = marked.count()
+    if not known:
         weights = np.append(np.zeros(N_FEATURES), -30.0)
         return np.array([weights, np.zeros(N_FEATURES + 1), np.ones(N_FEATURES + 1)])
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) / 1e6
     # At most about POSITIVES rows, whatever the table's size.
-    trusted = marked.where("quality = 1").where(draw < POSITIVES / known["good"]).select("doc_id", F.lit(True).alias("good"))
+    trusted = marked.where(draw < POSITIVES / known).select("doc_id", F.lit(True).alias("good"))
     texts = docs.select("doc_id", "text")
     sample = texts.join(F.broadcast(trusted), "doc_id").unionByName(
         texts.where(draw >= 1 - UNLABELLED / max(docs.count(), 1)).withColumn("good", F.lit(False))
     )
-    prior = min(float(known["prior"]), 0.99)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,7 +154,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
         good = table.column("good").to_numpy()
         mean, scale = x.mean(axis=0), x.std(axis=0) + 0.01
         x = np.hstack([(x - mean) / scale, np.ones((len(x), 1))])
-        w = fit_risk(x[good], x[~good] if (~good).any() else x, prior)
+        any_ = x[~good] if (~good).any() else x
+        w = fit_risk(x[good], any_, good_share(x[good], any_))
         rows = [w, np.append(mean, 0), np.append(scale, 1)]
         yield pa.RecordBatch.from_arrays([pa.array(range(3)), pa.array(rows, pa.list_(pa.float64()))], ["part", "x"])
 

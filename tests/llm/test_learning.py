@@ -48,6 +48,27 @@ def test_quality_of_texts_kept_apart(spark):
     assert quality.scores(frame(spark, ODD), weights).where("score BETWEEN 0 AND 1").count() == len(ODD)
 
 
+@pytest.mark.parametrize("share", [0.2, 0.5, 0.8])
+def test_share_of_good_texts_needs_no_bad_ones(share):
+    rng = np.random.default_rng(3)
+    draw = lambda n, good: np.hstack([rng.normal(2.0 * good, 1, (n, 4)), np.ones((n, 1))])
+    mixed = rng.permutation(np.vstack([draw(int(4000 * share), 1), draw(int(4000 * (1 - share)), 0)]))
+    assert quality.good_share(draw(1000, 1), mixed) == pytest.approx(share, abs=0.07)
+
+
+def test_risk_is_that_of_known_classes(spark):
+    """With many texts the positive-unlabelled risk is least where that of fully marked texts is."""
+    rng = np.random.default_rng(4)
+    good, bad = (np.hstack([rng.normal(m, 1, (6000, 2)), np.ones((6000, 1))]) for m in (1.0, 0.0))
+    got = quality.fit_risk(good[:3000], np.vstack([good[3000:], bad[:3000]]), 0.5, steps=2000)
+    x, y = np.vstack([good, bad]), np.repeat([1.0, 0.0], 6000)
+    w = np.zeros(3)
+    for _ in range(30):  # Newton's method on the marked texts
+        p = 1 / (1 + np.exp(-x @ w))
+        w -= np.linalg.solve((x.T * (p * (1 - p))) @ x, x.T @ (p - y))
+    assert got == pytest.approx(w, abs=0.25)
+
+
 def test_quality_without_good_texts(spark):
     weights = quality.fit(frame(spark, ODD), spark.createDataFrame([(1, 0)], "doc_id long, quality int"))
     assert quality.scores(frame(spark, ODD), weights).where("score < 0.001 AND predicted = 0").count() == len(ODD)
@@ -72,12 +93,33 @@ def test_field_keeps_the_patterns_and_adds_numbers_written_another_way(spark):
     cards = ["4111111111111111", "5500005555555559", "4012888888881881", "378282246310005"]
     rows = [(k, f"{prose(k, 20)} pay {cards[k % 4]} then {k} and {cards[k % 4]} {prose(k + 1, 9)}") for k in range(80)]
     other = "card 4111111111111111 again as 4111/1111/1111/1111 in room 12"
-    docs = frame(spark, rows + [(900, other), (901, PERSONAL), (902, None)])
+    wrong = other.replace("4111/", "4011/")  # the same last digits, but one wrong digit before them
+    docs = frame(spark, rows + [(900, other), (901, PERSONAL), (902, None), (903, wrong)])
     got = {r.doc_id: r for r in personal_data.find_spans(docs, personal_data.learn_field(docs)).collect()}
-    assert [other[s.start : s.end] for s in got[900].added] == ["4111/1111/1111/1111"]
+    assert [other[s.start : s.end] for s in got[900].added] == ["4111/1111/1111/1111"] and got[903].added == []
     assert len(got[901].base) == 6 and got[902].base == got[902].added == []
 
 
+def test_messages_give_exact_marginals_without_loops():
+    """On a chain of three words, beliefs equal the sums over all labellings."""
+    from itertools import product
+
+    rng = np.random.default_rng(5)
+    n = len(personal_data.KINDS) + 1
+    near, far = rng.normal(size=(n, n)), rng.normal(size=(n, n))
+    field = personal_data.SkipChainField(rng.normal(size=(personal_data.FEATURE_BUCKETS, n)), near, (far + far.T) / 2)
+    words = personal_data.Words("1a 2b 3c", [])
+    words.possible = [[True] * n] * 3
+    assert words.near == [(0, 1), (1, 2)] and words.far == []
+    own = field.single[np.array(words.features)].sum(axis=1)
+    exact = np.zeros((3, n))
+    for labels in product(range(n), repeat=3):
+        weight = np.exp(sum(own[i, v] for i, v in enumerate(labels)) + near[labels[0], labels[1]] + near[labels[1], labels[2]])
+        for i, v in enumerate(labels):
+            exact[i, v] += weight
+    assert field.beliefs(words) == pytest.approx(exact / exact.sum(axis=1, keepdims=True), abs=1e-4)
+
+
 def test_fingerprints_of_neighbours(spark):
     rows = [(i, t) for i, t in ODD if i != 5] + [(30, prose(1, 300)), (31, prose(2, 300)), (32, prose(1, 300) + " more"), (33, "a")]
     got = {r.doc_id: r for r in fingerprints.neighbours(frame(spark, rows)).collect()}
