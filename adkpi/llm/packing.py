@@ -1,12 +1,11 @@
-"""Pack documents into token sequences of fixed length, by bulk-synchronous best fit.
-
-Documents and gaps are kept sorted by size.  In each superstep the longest
-documents left are matched with the smallest gaps that hold them, ties are
-settled by rank, the gaps shrink, and the next shorter documents follow.
-Documents of one length, like sequences with equal gaps, can stand in for each
-other, so the matching moves whole runs of them: its tables have an entry a
-length, however many documents there are.  Ranking the documents within their
-length and looking up their places is spread over all tasks.
+"""Pack documents into token sequences of fixed length, by best fit.
+
+The longest documents are placed first, each in the sequence with the smallest gap
+that holds it.  Documents of one length, like sequences with equal gaps, can stand in
+for each other, so the matching moves whole runs of them at once: its tables have at
+most an entry for each length, however many documents there are, and are worked
+through on the driver.  Counting the lengths before, and ranking the documents within
+their length and looking up their places after, is spread over all tasks.
 """
 
 from __future__ import annotations

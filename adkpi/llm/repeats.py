@@ -188,12 +188,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         return ask
 
     for step in range(len(GROUPS)):
-        asked = dealt.cogroup(known.groupBy("block")).applyInArrow(asker(step), "block long, name long, n long")
-        # A name has at most one row a block.
-        counted = asked.selectExpr(
-            "block", f"{step}L AS step", "name", "sum(n) OVER (PARTITION BY name) AS total",
-            "CAST(block = min(block) OVER (PARTITION BY name) AS long) AS first",
-        ).where("total > 1")
+        asked = stage(dealt.cogroup(known.groupBy("block")).applyInArrow(asker(step), "block long, name long, n long"), "bucket-names")
+        # A passage found in every block has a row in each: they are added up before they
+        # are shuffled, and the join back can split them.
+        totals = asked.groupBy("name").agg(F.sum("n").alias("total"), F.min("block").alias("least")).where("total > 1")
+        counted = asked.join(totals, "name").selectExpr(
+            "block", f"{step}L AS step", "name", "total", "CAST(block = least AS long) AS first"
+        )
         known = known.unionByName(stage(counted, "bucket-sizes"))
 
     def collect(table: pa.Table, counted: pa.Table) -> pa.Table:
