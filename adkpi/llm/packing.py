@@ -1,17 +1,16 @@
-"""Pack documents into token sequences of fixed length, by best fit.
-
-The longest documents are placed first, each in the sequence with the smallest gap
-that holds it.  Documents of one length, like sequences with equal gaps, can stand in
-for each other, so the matching moves whole runs of them at once: its tables have at
-most an entry for each length, however many documents there are, and are worked
-through on the driver.  Counting the lengths before, and ranking the documents within
-their length and looking up their places after, is spread over all tasks.
+"""Pack documents into token sequences of fixed length, by best fit in supersteps.
+
+Long pieces go first.  Each superstep sorts the pieces of similar length and all gaps
+by size, over as many ranges as there are tasks, and sweeps every range from large to
+small: a piece takes the smallest gap that holds it and is still free.  Pieces and gaps
+without a partner in their range are matched by rank across ranges, pieces that no gap
+holds open new sequences, and the gaps are updated for the next superstep.  The driver
+only sees how many were left in each range.
 """
 
 from __future__ import annotations
 
 import base64
-import bisect
 import json
 import os
 import re
@@ -20,7 +19,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .staging import read_documents, stage
@@ -35,8 +35,9 @@ TOKENIZER = "byte_bpe_50k.json"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: First bytes of the code points above U+007F that count as white space.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-#: Rows of one length that are ranked together.
-RANKED_TOGETHER = 20_000
+#: A superstep places the pieces of which as many fit side by side as one of these, up to the next.
+SIDE_BY_SIDE = (2, 3, 4, 5, 6, 7, 8, 10, 12, 16, 24, 32, 64, 128)
+_ROW = "__row"
 
 
 class BatchEncoder:
@@ -143,88 +144,125 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, size: int = SEQUENCE_TOKEN
     return docs.select("doc_id", "text").mapInArrow(pieces, schema)
 
 
-def best_fit(counts: dict[int, int], size: int) -> np.ndarray:
-    """Place ``counts[length]`` pieces of every length, longest first, each where it leaves the least room.
+def _successors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One range of the sweep: from large to small, each piece takes the smallest gap seen that nobody took.
 
-    Returns runs, one a row: length, rank of the first piece, first sequence,
-    pieces side by side in a sequence, offset of the first of these.
+    What finds no partner here, pieces and gaps alike, is numbered for the ranges around it.
     """
-    gaps: dict[int, list[tuple[int, int]]] = {}  # room left: runs of sequences (first, end)
-    sizes: list[int] = []
-    runs, opened = [], 0
-
-    def leave(room: int, first: int, end: int) -> None:
-        if room and end > first:
-            if room not in gaps:
-                gaps[room] = []
-                bisect.insort(sizes, room)
-            gaps[room].append((first, end))
-
-    for length in sorted(counts, reverse=True):
-        rank, left = 0, counts[length]
-        while left:
-            k = bisect.bisect_left(sizes, length)
-            if k < len(sizes):
-                room = sizes[k]
-                first, end = gaps[room].pop()
-                if not gaps[room]:
-                    del gaps[room], sizes[k]
-            else:
-                room, first = size, opened
-                end = opened = opened + -(-left // (size // length))
-            beside = room // length
-            full = min(end - first, left // beside)
-            for sequences, each in ((full, beside), (1, left - full * beside if full < end - first else 0)):
-                if sequences and each:
-                    runs.append((length, rank, first, each, size - room))
-                    leave(room - each * length, first, first + sequences)
-                    first, rank, left = first + sequences, rank + sequences * each, left - sequences * each
-            leave(room, first, end)
-    return np.array(runs, dtype=np.int64).reshape(-1, 5)
+    task = TaskContext.get().partitionId()
+    gaps: list[int] = []
+    waiting = 0
+
+    def found(pieces: bool, ids, lengths, sequences, places) -> pa.RecordBatch:
+        kinds = (pa.bool_(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64())
+        columns = ([pieces] * len(ids), [task] * len(ids), ids, lengths, sequences, places)
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["is_piece", "task", "id", "length", "sequence_id", "place"])
+
+    for batch in batches:
+        rows: tuple[list, ...] = ([], [], [], [])
+        for size, is_piece, own in zip(*(batch.column(c).to_pylist() for c in ("size", "is_piece", "id"))):
+            if not is_piece:
+                gaps.append(own)
+                continue
+            taken = gaps.pop() if gaps else None
+            for column, value in zip(rows, (own, size, taken, waiting if taken is None else None)):
+                column.append(value)
+            waiting += taken is None
+        yield found(True, *rows)
+    yield found(False, gaps, [None] * len(gaps), gaps, range(len(gaps)))
+
+
+def _across(left: dict[tuple[int, bool], int]) -> list[tuple[int, int, int, int | None, int]]:
+    """Settle by rank which range's gaps the pieces without a partner take; ``left`` counts both by range.
+
+    Returns runs of pieces: range, first and end place, range of their gaps (null: they
+    need new sequences), and the last of these gaps, or the number of such pieces before.
+    """
+    runs: list[tuple[int, int, int, int | None, int]] = []
+    gaps: list[list[int]] = []
+    opening = 0
+    for task in sorted({t for t, _ in left}):
+        first, end = 0, left.get((task, True), 0)
+        while first < end and gaps:
+            n = min(end - first, gaps[-1][1])
+            runs.append((task, first, first + n, gaps[-1][0], gaps[-1][1] - 1))
+            first += n
+            gaps[-1][1] -= n
+            if not gaps[-1][1]:
+                gaps.pop()
+        if first < end:
+            runs.append((task, first, end, None, opening))
+            opening += end - first
+        if left.get((task, False)):
+            gaps.append([task, left[task, False]])
+    return runs
+
+
+def _superstep(pieces: DataFrame, gaps: DataFrame, longest: int, opened: int, size: int) -> tuple[DataFrame, DataFrame, int]:
+    """Place all ``pieces`` (``id, length``), none longer than ``longest``, into ``gaps`` (``sequence_id, room``) or new sequences.
+
+    Returns the places (``id, sequence_id, length, opens``), the gaps left and the number of sequences opened so far.
+    """
+    slots = gaps.selectExpr("room AS size", "false AS is_piece", "sequence_id AS id", f"explode(sequence(1, greatest(1, room div {longest}))) AS slot")
+    order = [F.desc("size"), "is_piece", "id", "slot"]
+    swept = stage(
+        slots.union(pieces.selectExpr("length", "true", "id", "0L"))
+        .repartitionByRange(*order).sortWithinPartitions(*order)
+        .mapInArrow(_successors, "is_piece boolean, task int, id long, length long, sequence_id long, place long"),
+        "swept",
+    )
+    left = swept.where("place IS NOT NULL").groupBy("task", "is_piece").agg(F.count("*").alias("n")).collect()
+    runs = _across({(r["task"], r["is_piece"]): r["n"] for r in left})
+    beside = size // longest
+
+    # A few runs for each range, however many pieces there are.
+    kinds = {"in_task": pa.int32(), "first": pa.int64(), "end": pa.int64(), "gap_task": pa.int32(), "at": pa.int64()}
+    table = pa.table([pa.array([r[k] for r in runs], t) for k, t in enumerate(kinds.values())], list(kinds))
+    run = F.broadcast(pieces.sparkSession.createDataFrame(table))
+    waiting = swept.where("is_piece AND place IS NOT NULL").drop("sequence_id").join(
+        run, (F.col("task") == F.col("in_task")) & (F.col("place") >= F.col("first")) & (F.col("place") < F.col("end"))
+    )
+    partners = swept.where("NOT is_piece").selectExpr("task AS gap_task", "place AS gap_place", "sequence_id")
+    crossing = waiting.where("gap_task IS NOT NULL").withColumn("gap_place", F.expr("at - (place - first)")).join(partners, ["gap_task", "gap_place"])
+    nth = "(at + place - first)"
+    places = stage(
+        swept.where("is_piece AND place IS NULL").selectExpr("id", "sequence_id", "length", "false AS opens")
+        .union(crossing.selectExpr("id", "sequence_id", "length", "false"))
+        .union(waiting.where("gap_task IS NULL").selectExpr("id", f"{opened} + {nth} div {beside}", "length", f"{nth} % {beside} = 0")),
+        "places",
+    )
+    room = places.selectExpr("sequence_id", f"if(opens, {size}, 0) - length AS room")
+    gaps = stage(gaps.union(room).groupBy("sequence_id").agg(F.sum("room").alias("room")).where("room > 0"), "gaps")
+    return places, gaps, opened + -(-sum(end - first for _, first, end, gap, _ in runs if gap is None) // beside)
 
 
 def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Give every piece (``doc_id, piece, length``) a ``sequence_id`` and its ``offset`` there.
+    """Give every piece (with a ``length`` from 1 to ``size``) a ``sequence_id`` and its ``offset`` there.
 
-    Pieces fill each sequence without gaps from 0.  Pieces are told apart by
-    ``doc_id`` and ``piece``; repeated rows get places of their own.  An empty
-    table gives an empty result.  ``pieces`` is read three times: store it first.
+    Pieces fill each sequence without gaps from 0.  Every row gets a place of its own,
+    rows that repeat another one too.  An empty table gives an empty result.
     """
-    lengths = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
-    runs = best_fit(lengths, size)
-    shares = max(16, sum(lengths.values()) // RANKED_TOGETHER)
-    shared = pieces.withColumn("share", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shares)))
-    before = (
-        shared.groupBy("length", "share").agg(F.count("*").alias("n"))
-        .selectExpr("length", "share", "sum(n) OVER (PARTITION BY length ORDER BY share) - n AS before")
+    pieces = stage(pieces.withColumn(_ROW, F.monotonically_increasing_id()), "pieces")
+    bounds = sorted({size // n for n in SIDE_BY_SIDE if n <= size}, reverse=True)
+    band = sum((F.col("length") <= b).cast("int") for b in bounds)
+    bands = pieces.groupBy(band.alias("band")).agg(F.min("length").alias("least"), F.max("length").alias("most")).collect()
+    none = pieces.sparkSession.range(0)
+    gaps, opened = none.selectExpr("id AS sequence_id", "id AS room"), 0
+    placed = none.selectExpr("id", "id AS sequence_id")
+    for _, least, most in sorted(bands):
+        step = pieces.where(F.col("length").between(least, most)).select(F.col(_ROW).alias("id"), "length")
+        places, gaps, opened = _superstep(step, gaps, most, opened, size)
+        placed = placed.union(places.select("id", "sequence_id"))
+    before = Window.partitionBy("sequence_id").orderBy(_ROW)
+    return (
+        pieces.join(placed.withColumnRenamed("id", _ROW), _ROW)
+        .withColumn("offset", F.sum("length").over(before) - F.col("length")).drop(_ROW)
     )
-    ranked = shared.selectExpr(
-        "*", "row_number() OVER (PARTITION BY length, share ORDER BY doc_id, piece) - 1 AS place"
-    ).join(before, ["length", "share"]).withColumn("rank", F.col("before") + F.col("place"))
-    span = int(runs[:, 1].max(initial=0)) + max([1, *lengths.values()])
-    order = np.lexsort((runs[:, 1], runs[:, 0]))
-    runs = runs[order]
-    keys = runs[:, 0] * span + runs[:, 1]
-    names = pieces.columns
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, rank = batch.column("length").to_numpy(), batch.column("rank").to_numpy()
-            run = runs[np.searchsorted(keys, length * span + rank, side="right") - 1]
-            nth = rank - run[:, 1]
-            kept = [batch.column(c) for c in names]
-            yield pa.RecordBatch.from_arrays(
-                [*kept, pa.array(run[:, 2] + nth // run[:, 3]), pa.array(run[:, 4] + nth % run[:, 3] * length)],
-                [*names, "sequence_id", "offset"],
-            )
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return ranked.select(*names, "rank").mapInArrow(places, f"{schema}, sequence_id long, offset long")
 
 
 def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenize, cut and pack ``docs``; one row a piece.  The folder defaults to ``TOKENIZER_DIR``."""
-    return pack(stage(token_pieces(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"], size), "pieces"), size)
+    return pack(token_pieces(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"], size), size)
 
 
 def packing(spark: SparkSession, base_dir: str) -> DataFrame:

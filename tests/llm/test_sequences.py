@@ -1,4 +1,6 @@
+import bisect
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -38,22 +40,40 @@ def test_added_tokens_in_texts_equal_the_tokenizer():
     assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == expected
 
 
-def test_best_fit_fills_sequences():
-    counts = {2048: 3, 1500: 5, 548: 4, 500: 7, 48: 9, 1: 100}
-    runs = packing.best_fit(counts, 2048)
-    used, placed = defaultdict(int), defaultdict(int)
-    ends = {tuple(r[:2]): next((s[1] for s in runs if s[0] == r[0] and s[1] > r[1]), counts[r[0]]) for r in runs}
-    for length, rank, first, beside, _ in runs.tolist():
-        for k in range(ends[length, rank] - rank):
-            used[first + k // beside] += length
-            placed[length] += 1
-    assert dict(placed) == counts and max(used.values()) <= 2048
-    assert len(used) == -(-sum(k * n for k, n in counts.items()) // 2048)
+def plain_best_fit(lengths, size):
+    """The number of sequences that placing one piece after another needs, longest first."""
+    gaps = []
+    for length in sorted(lengths, reverse=True):
+        k = bisect.bisect_left(gaps, length)
+        room = gaps.pop(k) if k < len(gaps) else size
+        bisect.insort(gaps, room - length)
+    return len(gaps)
+
+
+@pytest.mark.parametrize("merge_ranges", ["true", "false"])
+def test_supersteps_pack_as_tightly_as_plain_best_fit(spark, merge_ranges):
+    rng = random.Random(3)
+    lengths = [256] * 40 + [100] * 300 + [min(256, int(rng.lognormvariate(4, 1)) + 1) for _ in range(1500)]
+    pieces = spark.createDataFrame([(k // 2, 0, n) for k, n in enumerate(lengths)], "doc_id long, piece int, length long")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, merge_ranges)  # unmerged, most gaps lie in other ranges than their pieces
+    try:
+        got = packing.pack(pieces, 256).collect()
+    finally:
+        spark.conf.set(setting, before)
+    sequences = defaultdict(list)
+    for r in got:
+        sequences[r.sequence_id].append((r.offset, r.length))
+    for places in map(sorted, sequences.values()):
+        assert [o for o, _ in places] == np.cumsum([0, *[n for _, n in places]])[:-1].tolist() and sum(places[-1]) <= 256
+    assert sorted(r.length for r in got) == sorted(lengths)
+    assert len(sequences) <= 1.005 * plain_best_fit(lengths, 256) + 1
 
 
 def test_packed_pieces_restore_the_documents(spark):
     rows = ODD + [(k, prose(k, 20 * k)) for k in range(10, 60)]
-    got = packing.pack(packing.token_pieces(frame(spark, rows), TOKENIZER_DIR, 256, with_ids=True).cache(), 256).collect()
+    got = packing.pack(packing.token_pieces(frame(spark, rows), TOKENIZER_DIR, 256, with_ids=True), 256).collect()
     encode = packing.BatchEncoder(TOKENIZER_DIR)
     sequences, documents = defaultdict(list), defaultdict(list)
     for r in got:
