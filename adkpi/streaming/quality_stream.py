@@ -1,17 +1,19 @@
 """Landing quality counts kept current while landing lines stream in.
 
 Lines may arrive in any order: a file's header can come after its data.  So
-each micro-batch stores its lines, partitioned by file and batch (a replayed
-batch overwrites its own partitions instead of adding to them), and then
-recomputes the counts of only the files it touched from all of their lines
-so far.  Per-file counts are stored partitioned by file; the totals are
-their sum, so when every line has arrived they equal the batch counts.
+each micro-batch stores its lines, partitioned by landing folder and batch (a
+replayed batch overwrites its own partitions instead of adding to them), and
+then recomputes the counts of only the folders it touched from all of their
+lines so far.  A landing folder holds the many files of one log and day; a
+partition per file would leave thousands of tiny ones to write and open.
+Per-file counts are stored partitioned by folder; the totals are their sum,
+so when every line has arrived they equal the batch counts.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +21,12 @@ from ..sources import landing
 from ..sources.store import shared_dir
 
 COUNT_SCHEMA = "log string, file_path string, rule string, violations bigint"
+STORED_LINES = f"{landing.LINES_SCHEMA}, folder string, batch_id bigint"
+
+
+def folder_of(path: Column) -> Column:
+    """The landing path without its last part."""
+    return F.regexp_replace(path, r"/[^/]*\z", "")
 
 
 class LandingQualityStore:
@@ -33,26 +41,19 @@ class LandingQualityStore:
         return f"{self.root}/file_counts"
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        lines = batch.select("file_path", "line_no", "line")
-        (
-            lines.withColumn("file_key", F.col("file_path"))
-            .withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_key", "batch_id")
-            .parquet(self._lines_path())
-        )
-        touched = lines.select("file_path").distinct()
-        stored = self.spark.read.parquet(self._lines_path())
-        mine = stored.join(touched.withColumnRenamed("file_path", "file_key"), "file_key", "left_semi")
+        lines = batch.select("file_path", "line_no", "line", folder_of(F.col("file_path")).alias("folder"))
+        self._replace(lines.withColumn("batch_id", F.lit(batch_id)), ["folder", "batch_id"], self._lines_path())
+        stored = self.spark.read.schema(STORED_LINES).parquet(self._lines_path())
+        touched = stored.where(F.col("batch_id") == batch_id).select("folder").distinct()
+        mine = stored.join(touched, "folder", "left_semi")
         counts = landing.quality_by_file(mine.select("file_path", "line_no", "line"))
-        (
-            counts.withColumn("file_key", F.col("file_path"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_key")
-            .parquet(self._counts_path())
-        )
+        self._replace(counts.withColumn("folder", folder_of(F.col("file_path"))), ["folder"], self._counts_path())
+
+    @staticmethod
+    def _replace(rows: DataFrame, partitions: list[str], path: str) -> None:
+        """Replace the partitions present in ``rows``; all others stay."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*partitions).parquet(path)
 
     def by_file(self) -> DataFrame:
         try:
