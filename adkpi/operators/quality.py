@@ -6,7 +6,7 @@ unpivot into one row per rule, so zero counts are always reported.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,12 +49,24 @@ def _unpivot(spark_df: DataFrame, log: str, rules: list[str]) -> DataFrame:
     return spark_df.select(F.lit(log).alias("log"), F.inline(entries))
 
 
+def row_digest(columns: list[str]) -> Column:
+    """16 bytes that equal rows share; NULL equals NULL and differs from every text.
+
+    Each value is preceded by its length, so that no two different rows give the same text.
+    """
+    texts = [F.col(c).cast("string") for c in columns]
+    parts = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.md5(F.concat(*parts)))
+
+
 def log_quality(df: DataFrame, log: str) -> DataFrame:
     """Eight rule counts for one typed log; rows are counted independently per rule.
 
-    The log is grouped once on all its columns (partial aggregation on the
-    map side), and each rule is counted on those groups weighted by their
-    number of copies, so one shuffle serves all eight rules.
+    The log is grouped once on a digest of its rows and the rules they break
+    (partial aggregation on the map side), and each rule is counted on those
+    groups weighted by their number of copies, so one shuffle serves all eight
+    rules.  Nearly every row is a group of its own, so what a task holds for
+    one must be small: whole rows would take several times as much.
     """
     schema = df.schema
     columns = schema.fieldNames()
@@ -71,12 +83,14 @@ def log_quality(df: DataFrame, log: str) -> DataFrame:
         "unknown_value": F.col(flag_col).isNotNull() & ~F.col(flag_col).isin(*flag_values),
         "empty_text": _any(F.col(c) == F.lit("") for c in texts),
     }
-    # One pass: group identical rows (NULL equal to NULL), then count every rule
-    # on the groups weighted by their copies; repeats are the copies beyond one.
-    groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    # One pass: group identical rows, then count every rule on the groups
+    # weighted by their copies; repeats are the copies beyond one.
+    bits = {name: 1 << i for i, name in enumerate(rules)}
+    broken = sum(F.when(cond, bits[name]).otherwise(0) for name, cond in rules.items())
+    groups = df.groupBy(row_digest(columns).alias("_row"), broken.alias("_broken")).agg(F.count(F.lit(1)).alias("_n"))
     wide = groups.agg(
-        *[F.coalesce(F.sum(F.when(F.coalesce(cond, F.lit(False)), F.col("_n"))), F.lit(0)).alias(name)
-          for name, cond in rules.items()],
+        *[F.coalesce(F.sum(F.when(F.col("_broken").bitwiseAND(bit) != 0, F.col("_n"))), F.lit(0)).alias(name)
+          for name, bit in bits.items()],
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("repeated_row"),
     )
     return _unpivot(wide, log, LOG_RULES)

@@ -3,7 +3,7 @@
 import contextlib
 import io
 
-from adkpi.operators import explore, requests
+from adkpi.operators import explore, quality, requests
 from adkpi.operators import mart as mart_ops
 from adkpi.operators.sessions import sessionize
 from adkpi.plans import analysis_jobs, mart_jobs
@@ -72,3 +72,14 @@ def test_request_slices_use_equi_joins(spark, sf001):
     plan = plan_of(requests.request_kpi_cards(spark.read.parquet(f"{sf001}/insight_requests.parquet"), m))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "Expand" in plan
+
+
+def test_log_quality_groups_small_keys_not_whole_rows(spark, sf001):
+    plan = plan_of(analysis_jobs.log_quality_checks(spark, sf001))
+    assert "hashpartitioning(event_time" not in plan and "hashpartitioning(payment_time" not in plan
+
+
+def test_row_digest_tells_shifted_and_null_values_apart(spark):
+    texts = [None, "", "-", "a", "1:a", "a1:", "1:a1:"]
+    rows = spark.createDataFrame([(a, b) for a in texts for b in texts], "a string, b string")
+    assert rows.select(quality.row_digest(["a", "b"])).distinct().count() == len(texts) ** 2
