@@ -11,10 +11,18 @@ Daily figures join on the date.  Totals over a period join on blocks of 1, 2, 4,
 8, ... days: the mart is summed over each aligned block once, and any period is
 made of a few of them, at most two of each length.  So a period of years reads
 some twenty rows per campaign, not one per day.
+
+The highest values over a period (``request_breakdown``) would need a sum for each
+pair of a period and a value.  These sums are never rows: tasks hold the running
+totals of some values each, and return only their highest ones per period.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,14 +60,11 @@ def _is_off(value: Column) -> Column:
     return value.isNull() | (value == F.lit(ALL))
 
 
-def _pattern(requests_cols: dict[str, Column], grouped: set[str] | None = None) -> Column:
+def _pattern(requests_cols: dict[str, Column]) -> Column:
     """Grouping id of the rolled-up rows a request reads: bit set = dimension not filtered."""
     gid = F.lit(0)
     for name, _ in DIMENSIONS:
-        off = _is_off(requests_cols[name])
-        if grouped is not None and name in grouped:
-            off = F.lit(False)
-        gid = gid + F.when(off, F.lit(_BITS[name])).otherwise(F.lit(0))
+        gid = gid + F.when(_is_off(requests_cols[name]), F.lit(_BITS[name])).otherwise(F.lit(0))
     return gid.cast("int")
 
 
@@ -114,21 +119,10 @@ def in_blocks(cube: DataFrame, mart: DataFrame) -> DataFrame:
     return blocks.groupBy(*_BLOCK, "gid", *[c for _, c in DIMENSIONS]).agg(*[F.sum(c).alias(c) for c in _SUMS])
 
 
-def needed_patterns(requests: DataFrame, grouped: set[str] | None = None) -> list[int]:
+def needed_patterns(requests: DataFrame) -> list[int]:
     """The distinct filter patterns (at most eight small ints) the requests use."""
     cols = {name: F.col(name) for name, _ in DIMENSIONS}
-    return sorted(r[0] for r in requests.select(_pattern(cols, grouped)).distinct().collect())
-
-
-def needed_pattern_sets(requests: DataFrame, dimensions: list[str]) -> dict[str | None, list[int]]:
-    """``needed_patterns`` for the summary (key None) and each breakdown dimension, in one job."""
-    cols = {name: F.col(name) for name, _ in DIMENSIONS}
-    exprs = [_pattern(cols).alias("_all")] + [_pattern(cols, {d}).alias(f"_{d}") for d in dimensions]
-    rows = requests.select(*exprs).distinct().collect()
-    out: dict[str | None, list[int]] = {None: sorted({r["_all"] for r in rows})}
-    for d in dimensions:
-        out[d] = sorted({r[f"_{d}"] for r in rows})
-    return out
+    return sorted(r[0] for r in requests.select(_pattern(cols)).distinct().collect())
 
 
 def rolled_up(mart: DataFrame, patterns: list[int] | None = None) -> DataFrame:
@@ -156,21 +150,17 @@ def rolled_up(mart: DataFrame, patterns: list[int] | None = None) -> DataFrame:
     )
 
 
-def _match(rd: DataFrame, cube: DataFrame, on: list[str], grouped: set[str] | None = None) -> DataFrame:
+def _match(rd: DataFrame, cube: DataFrame, on: list[str]) -> DataFrame:
     """Join requests with the rolled-up rows of their dates or blocks (``on``) and filter pattern."""
     cols = {name: rd[name] for name, _ in DIMENSIONS}
-    r = rd.withColumn("_gid", _pattern(cols, grouped))
+    r = rd.withColumn("_gid", _pattern(cols))
     for name, _ in DIMENSIONS:
         r = r.withColumn(f"_k_{name}", F.when(_is_off(F.col(name)), F.lit(None)).otherwise(F.col(name)))
     cond = r["_gid"] == cube["gid"]
     for c in on:
         cond = cond & (r[c] == cube[c])
     for name, column in DIMENSIONS:
-        if grouped is not None and name in grouped:
-            # Grouped dimension: any value, but a filter on it still applies.
-            cond = cond & (r[f"_k_{name}"].isNull() | (r[f"_k_{name}"] == cube[column]))
-        else:
-            cond = cond & r[f"_k_{name}"].eqNullSafe(cube[column])
+        cond = cond & r[f"_k_{name}"].eqNullSafe(cube[column])
     return r.join(cube, cond, "inner").select(
         r["request_id"], *[r[c] for c in on], *[cube[c] for _, c in DIMENSIONS], *[cube[c] for c in _SUMS]
     )
@@ -194,10 +184,41 @@ def _rates() -> list[Column]:
     ]
 
 
+def _slice_columns(requests_cols: dict[str, Column]) -> list[Column]:
+    """A request's filter pattern and values, named as in the rolled-up rows; NULL where a filter is off."""
+    values = [F.when(~_is_off(requests_cols[name]), requests_cols[name]).alias(column) for name, column in DIMENSIONS]
+    return [_pattern(requests_cols).alias("gid"), *values]
+
+
+_SLICE = ["gid", *[column for _, column in DIMENSIONS]]
+
+
+def asked_days(requests: DataFrame, mart: DataFrame, patterns: list[int], value: str | None = None) -> DataFrame:
+    """``rolled_up`` rows of only those filter values that some request has.
+
+    With ``value``, a mart column, there is one row for each of its values
+    (``_value``, NULL left out).  Other rows are dropped before they are summed.
+    """
+    dims = {column: F.when(F.col("gid").bitwiseAND(_BITS[name]) == 0, F.col(column)) for name, column in DIMENSIONS}
+    kept = [F.col(value).alias("_value")] if value else []
+    rows = (
+        mart.where(F.col("date").isNotNull() & (F.col(value).isNotNull() if value else F.lit(True)))
+        .unpivot(["date", *dims, *_SUMS], [F.lit(p).alias(f"_{p}") for p in patterns or [7]], "_pattern", "gid")
+        .select("date", "gid", *[c.alias(n) for n, c in dims.items()], *kept, *_SUMS)
+    )
+    slices = requests.select(*_slice_columns({name: F.col(name) for name, _ in DIMENSIONS})).distinct()
+    same = F.lit(True)
+    for c in _SLICE:
+        same = same & rows[c].eqNullSafe(slices[c])
+    return rows.join(slices, same, "left_semi").groupBy("date", *_SLICE, *["_value" for _ in kept]).agg(
+        *[F.sum(c).alias(c) for c in _SUMS]
+    )
+
+
 def request_summaries(requests: DataFrame, mart: DataFrame, patterns: list[int] | None = None) -> DataFrame:
     """Per request: the five sums and three rates of its slice (zeros when empty)."""
     patterns = needed_patterns(requests) if patterns is None else patterns
-    matched = _match(request_blocks(requests, mart), in_blocks(rolled_up(mart, patterns), mart), _BLOCK)
+    matched = _match(request_blocks(requests, mart), in_blocks(asked_days(requests, mart, patterns), mart), _BLOCK)
     per_request = matched.groupBy("request_id").agg(*_sums())
     ids = requests.select("request_id")
     return ids.join(per_request, "request_id", "left").select(
@@ -224,6 +245,47 @@ def request_daily_trend(requests: DataFrame, mart: DataFrame) -> DataFrame:
     )
 
 
+# Rolled-up rows of one filter state that a task ranks at once, about.
+RANKED_ROWS = 500_000
+
+# Money is added up in whole units of its last decimal place.
+_UNITS = {"revenue": 100, "cost": 10_000}
+_TOP = "request_id bigint, _value string, revenue bigint, cost bigint, clicks bigint, conversions bigint"
+
+
+def _highest(n: int):
+    """Ranks some values' days of one filter state within the period of each request for it."""
+    columns = ["revenue", "cost", "clicks", "conversions"]
+
+    def rank(days: pd.DataFrame, periods: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(days) and len(periods):
+            dates, at = np.unique(days["_day"].to_numpy(), return_inverse=True)
+            values, of = np.unique(days["_value"].to_numpy(dtype=object), return_inverse=True)
+            # Running totals: row i holds the sums (last: the number of rows) before the i-th date.
+            totals = np.zeros((len(columns) + 1, len(dates) + 1, len(values)), dtype=np.int64)
+            for i, c in enumerate(columns):
+                np.add.at(totals[i], (at + 1, of), days[c].to_numpy())
+            np.add.at(totals[-1], (at + 1, of), 1)
+            totals = totals.cumsum(axis=1)
+            begins = np.searchsorted(dates, periods["_begin"].to_numpy(), "left")
+            ends = np.searchsorted(dates, periods["_end"].to_numpy(), "right")
+            for request, lo, hi in zip(periods["request_id"], begins, ends):
+                if lo >= hi:
+                    continue
+                present = np.flatnonzero(totals[-1, hi] > totals[-1, lo])
+                revenue = totals[0, hi, present] - totals[0, lo, present]
+                if len(present) > n:
+                    high = revenue >= np.partition(revenue, -n)[-n]
+                    present, revenue = present[high], revenue[high]
+                top = present[np.argsort(-revenue, kind="stable")[:n]]  # values ascend, so ties do
+                sums = totals[:-1, hi, top] - totals[:-1, lo, top]
+                found += zip([request] * len(top), values[top], *sums.tolist())
+        return pd.DataFrame(found, columns=["request_id", "_value", *columns])
+
+    return rank
+
+
 def request_breakdown(
     requests: DataFrame, mart: DataFrame, dimension: str, n: int = 10, patterns: list[int] | None = None
 ) -> DataFrame:
@@ -234,18 +296,26 @@ def request_breakdown(
     values are left out.
     """
     column = dict(DIMENSIONS)[dimension]
-    patterns = needed_patterns(requests, {dimension}) if patterns is None else patterns
-    cube = in_blocks(rolled_up(mart, patterns), mart)
-    matched = _match(request_blocks(requests, mart), cube, _BLOCK, grouped={dimension})
-    per_value = (
-        matched.where(F.col(column).isNotNull())
-        .groupBy("request_id", column)
-        .agg(
-            F.coalesce(F.sum("revenue"), F.lit(0)).alias("_rev"),
-            F.coalesce(F.sum("cost"), F.lit(0)).cast("double").alias("cost"),
-            F.coalesce(F.sum("clicks"), F.lit(0)).cast("bigint").alias("clicks"),
-            F.coalesce(F.sum("conversions"), F.lit(0)).cast("bigint").alias("conversions"),
-        )
+    patterns = needed_patterns(requests) if patterns is None else patterns
+    parts = mart.count() // RANKED_ROWS + 1
+    units = [F.coalesce(F.col(c) * F.lit(u), F.lit(0)).cast("bigint").alias(c) for c, u in _UNITS.items()]
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("clicks", "conversions")]
+    days = asked_days(requests, mart, patterns, column).select(
+        *_SLICE, F.pmod(F.xxhash64("_value"), F.lit(parts)).alias("_part"), F.unix_date("date").alias("_day"), "_value", *units, *counts
+    )
+    clipped = _clipped(requests, mart).where("_lo <= _hi")
+    periods = clipped.select(
+        *_slice_columns({name: F.col(name) for name, _ in DIMENSIONS}), F.explode(F.expr(f"sequence(0L, {parts - 1}L)")).alias("_part"),
+        "request_id", F.unix_date("_lo").alias("_begin"), F.unix_date("_hi").alias("_end"),
+    )
+    keys = [*_SLICE, "_part"]
+    # Few bytes can take long to rank, so tasks are not merged by size.
+    tasks = 4 * max(parts, mart.sparkSession.sparkContext.defaultParallelism)
+    left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in (days, periods))
+    tops = left.cogroup(right).applyInPandas(_highest(n), _TOP)
+    money = {c: F.col(c).cast("decimal(20,0)") * F.lit(1 / Decimal(u)) for c, u in _UNITS.items()}
+    per_value = tops.select(
+        "request_id", F.col("_value").alias(column), money["revenue"].alias("_rev"), money["cost"].cast("double").alias("cost"), "clicks", "conversions"
     )
     w = Window.partitionBy("request_id").orderBy(F.col("_rev").desc(), F.col(column).asc())
     top = per_value.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n)
@@ -278,8 +348,8 @@ def insight_payloads(requests: DataFrame, mart: DataFrame, n: int = 10) -> DataF
 
 def _state_payloads(requests: DataFrame, mart: DataFrame, n: int) -> DataFrame:
     labels = period_labels(requests, mart)
-    sets = needed_pattern_sets(requests, [name for name, _ in DIMENSIONS])
-    summaries = request_summaries(requests, mart, sets[None])
+    patterns = needed_patterns(requests)
+    summaries = request_summaries(requests, mart, patterns)
     base = requests.select(
         "request_id",
         F.struct(
@@ -289,7 +359,7 @@ def _state_payloads(requests: DataFrame, mart: DataFrame, n: int) -> DataFrame:
     )
     out = base.join(labels, "request_id").join(summaries, "request_id")
     for name, column in DIMENSIONS:
-        b = request_breakdown(requests, mart, name, n, sets[name])
+        b = request_breakdown(requests, mart, name, n, patterns)
         out = out.join(b, "request_id", "left")
     empty = {
         name: F.array().cast(

@@ -100,6 +100,22 @@ def test_breakdowns_and_payload(spark):
     assert payload[3].breakdown.by_channel == [] and payload[3].summary.impressions == 0
 
 
+@pytest.mark.parametrize("dimension,index", [("channel", 2), ("campaign", 1), ("country", 3)])
+def test_highest_values_match_brute_force_over_many_parts(spark, monkeypatch, dimension, index):
+    monkeypatch.setattr(requests, "RANKED_ROWS", 20)
+    mart, rows = random_mart(spark)
+    column = dict(requests.DIMENSIONS)[dimension]
+    got = {r[0]: [tuple(item) for item in r[1]] for r in requests.request_breakdown(requests_df(spark), mart, dimension, 2).collect()}
+    for rid, *state in REQUESTS:
+        sums = {}
+        for r in brute_slice(rows, *state):
+            if r[index] is not None:
+                old = sums.get(r[index], (0, 0, 0, 0))
+                sums[r[index]] = tuple(a + b for a, b in zip(old, (r[10], r[11] or 0, r[5], r[8])))
+        best = sorted(sums.items(), key=lambda kv: (-kv[1][0], kv[0]))[:2]
+        assert got.get(rid, []) == [(v, float(s[0]), float(s[1]), s[2], s[3]) for v, s in best], (column, rid)
+
+
 def test_date_blocks_make_up_every_period(spark):
     """All periods within 21 days: their blocks cover each day once, at most two of a length."""
     last = 20
