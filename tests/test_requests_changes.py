@@ -100,6 +100,13 @@ def test_breakdowns_and_payload(spark):
     assert payload[3].breakdown.by_channel == [] and payload[3].summary.impressions == 0
 
 
+def test_only_asked_filter_values_are_summed(spark):
+    mart, _ = random_mart(spark)
+    asked = requests_df(spark).where("request_id IN (2, 4)")
+    days = requests.asked_days(asked, mart, requests.needed_patterns(asked))
+    assert {(r.channel, r.campaign_id, r.country) for r in days.collect()} == {("search", None, "KR"), (None, "C2", "kr")}
+
+
 @pytest.mark.parametrize("dimension,index", [("channel", 2), ("campaign", 1), ("country", 3)])
 def test_highest_values_match_brute_force_over_many_parts(spark, monkeypatch, dimension, index):
     monkeypatch.setattr(requests, "RANKED_ROWS", 20)
