@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import threading
 
 import pytest
 
@@ -103,3 +104,17 @@ def test_explanations_get_the_days_figures(spark, workspace):
     assert got[0].explanation.startswith("10 ") and got[1].explanation is None and len(got[1].changes) == 10
     assert (got[2].changes, got[2].patterns, got[2].explanation) == ([], [], "0 []")
     assert (got[3].key, got[3].date, got[3].changes, got[3].explanation) == (None, None, [], None)
+
+
+def test_batches_of_statements_run_at_the_same_time(spark, monkeypatch):
+    ws = Workspace(spark, "batches-test")
+    create_tables(spark, ws)
+    runner = answers.StatementRunner(spark, ws.table(MART), ws.path("statements"), batch=1, batches=2)
+    both, write = threading.Barrier(2, timeout=60), runner._write
+
+    def together(*args):
+        both.wait()
+        return write(*args)
+
+    monkeypatch.setattr(runner, "_write", together)
+    assert [r.error for r in runner.run([GOOD, NONE]).collect()] == [None, None]
