@@ -67,3 +67,12 @@ def test_quality_stream_matches_batch_in_any_order(spark):
         quality_stream.start_quality_stream(spark, src, store, ws.path("checkpoint")).awaitTermination()
     expected = landing.quality_checks(lines)
     assert store.totals().exceptAll(expected).count() == 0 and expected.exceptAll(store.totals()).count() == 0
+
+
+def test_quality_stream_keeps_one_partition_per_landing_folder_and_batch(spark, tmp_path):
+    lines = [(f"landing/payment_log/dt=2025-10-20/batch-{i:07d}.csv", 1, "x") for i in range(9)]
+    store = quality_stream.LandingQualityStore(spark, str(tmp_path))
+    for batch_id in (0, 1, 1):
+        store.apply(spark.createDataFrame(lines, landing.LINES_SCHEMA).where(F.col("line_no") > 0), batch_id)
+    assert len(list((tmp_path / "lines").glob("folder=*/batch_id=*"))) == 2
+    assert store.by_file().where("rule = 'bad_header' AND violations = 1").count() == 9
