@@ -245,7 +245,7 @@ def request_daily_trend(requests: DataFrame, mart: DataFrame) -> DataFrame:
     )
 
 
-# Rolled-up rows of one filter state that a task ranks at once, about.
+# Rolled-up rows that are ranked at once, about.
 RANKED_ROWS = 500_000
 
 # Money is added up in whole units of its last decimal place.
@@ -254,23 +254,30 @@ _TOP = "request_id bigint, _value string, revenue bigint, cost bigint, clicks bi
 
 
 def _highest(n: int):
-    """Ranks some values' days of one filter state within the period of each request for it."""
+    """Ranks the values of some filter states within the period of each request for them."""
     columns = ["revenue", "cost", "clicks", "conversions"]
 
     def rank(days: pd.DataFrame, periods: pd.DataFrame) -> pd.DataFrame:
         found = []
-        if len(days) and len(periods):
-            dates, at = np.unique(days["_day"].to_numpy(), return_inverse=True)
-            values, of = np.unique(days["_value"].to_numpy(dtype=object), return_inverse=True)
+        codes, names = pd.factorize(days["_value"].to_numpy(dtype=object), sort=True)
+        day, sums = days["_day"].to_numpy(), [days[c].to_numpy() for c in columns]
+        ids, first, last = (periods[c].to_numpy() for c in ("request_id", "_begin", "_end"))
+        rows_of = days.groupby("_slice").indices
+        for state, asked in periods.groupby("_slice").indices.items():
+            rows = rows_of.get(state)
+            if rows is None:
+                continue
+            dates, at = np.unique(day[rows], return_inverse=True)
+            values, of = np.unique(codes[rows], return_inverse=True)
             # Running totals: row i holds the sums (last: the number of rows) before the i-th date.
             totals = np.zeros((len(columns) + 1, len(dates) + 1, len(values)), dtype=np.int64)
-            for i, c in enumerate(columns):
-                np.add.at(totals[i], (at + 1, of), days[c].to_numpy())
+            for i, c in enumerate(sums):
+                np.add.at(totals[i], (at + 1, of), c[rows])
             np.add.at(totals[-1], (at + 1, of), 1)
             totals = totals.cumsum(axis=1)
-            begins = np.searchsorted(dates, periods["_begin"].to_numpy(), "left")
-            ends = np.searchsorted(dates, periods["_end"].to_numpy(), "right")
-            for request, lo, hi in zip(periods["request_id"], begins, ends):
+            begins = np.searchsorted(dates, first[asked], "left")
+            ends = np.searchsorted(dates, last[asked], "right")
+            for request, lo, hi in zip(ids[asked], begins, ends):
                 if lo >= hi:
                     continue
                 present = np.flatnonzero(totals[-1, hi] > totals[-1, lo])
@@ -279,8 +286,7 @@ def _highest(n: int):
                     high = revenue >= np.partition(revenue, -n)[-n]
                     present, revenue = present[high], revenue[high]
                 top = present[np.argsort(-revenue, kind="stable")[:n]]  # values ascend, so ties do
-                sums = totals[:-1, hi, top] - totals[:-1, lo, top]
-                found += zip([request] * len(top), values[top], *sums.tolist())
+                found += zip([request] * len(top), names[values[top]], *(totals[:-1, hi, top] - totals[:-1, lo, top]).tolist())
         return pd.DataFrame(found, columns=["request_id", "_value", *columns])
 
     return rank
@@ -297,21 +303,26 @@ def request_breakdown(
     """
     column = dict(DIMENSIONS)[dimension]
     patterns = needed_patterns(requests) if patterns is None else patterns
-    parts = mart.count() // RANKED_ROWS + 1
+    size = mart.agg(
+        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("date").alias("dates"), F.approx_count_distinct(column).alias("values")
+    ).first()
+    # A state with many values is ranked in parts; one that filters this dimension has a single value.
+    most = min(size["rows"], size["dates"] * size["values"]) // RANKED_ROWS + 1
+    parts = F.when(F.col("gid").bitwiseAND(_BITS[dimension]) == 0, F.lit(1)).otherwise(F.lit(most)).cast("bigint")
+    # States are many and mostly small, so each group holds a number of them.
+    groups = max(4 * mart.sparkSession.sparkContext.defaultParallelism, len(patterns) * size["rows"] // RANKED_ROWS + 1)
+    group = F.pmod(F.xxhash64("_slice", "_part"), F.lit(groups)).alias("_group")
     units = [F.coalesce(F.col(c) * F.lit(u), F.lit(0)).cast("bigint").alias(c) for c, u in _UNITS.items()]
     counts = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("clicks", "conversions")]
     days = asked_days(requests, mart, patterns, column).select(
-        *_SLICE, F.pmod(F.xxhash64("_value"), F.lit(parts)).alias("_part"), F.unix_date("date").alias("_day"), "_value", *units, *counts
+        F.xxhash64(*_SLICE).alias("_slice"), F.pmod(F.xxhash64("_value"), parts).alias("_part"), F.unix_date("date").alias("_day"), "_value", *units, *counts
     )
     clipped = _clipped(requests, mart).where("_lo <= _hi")
     periods = clipped.select(
-        *_slice_columns({name: F.col(name) for name, _ in DIMENSIONS}), F.explode(F.expr(f"sequence(0L, {parts - 1}L)")).alias("_part"),
-        "request_id", F.unix_date("_lo").alias("_begin"), F.unix_date("_hi").alias("_end"),
-    )
-    keys = [*_SLICE, "_part"]
+        *_slice_columns({name: F.col(name) for name, _ in DIMENSIONS}), "request_id", F.unix_date("_lo").alias("_begin"), F.unix_date("_hi").alias("_end")
+    ).select(F.xxhash64(*_SLICE).alias("_slice"), F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)).alias("_part"), "request_id", "_begin", "_end")
     # Few bytes can take long to rank, so tasks are not merged by size.
-    tasks = 4 * max(parts, mart.sparkSession.sparkContext.defaultParallelism)
-    left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in (days, periods))
+    left, right = (side.select("*", group).repartition(groups, "_group").groupBy("_group") for side in (days, periods))
     tops = left.cogroup(right).applyInPandas(_highest(n), _TOP)
     money = {c: F.col(c).cast("decimal(20,0)") * F.lit(1 / Decimal(u)) for c, u in _UNITS.items()}
     per_value = tops.select(

@@ -2,6 +2,7 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -227,3 +228,17 @@ def test_campaign_funnel_matches_brute_force(spark):
         assert g.revenue == sum((v[2] for v in a["pay"].values()), Decimal(0))
         assert g.attempt_rate == pytest.approx(att / a["clk"] if a["clk"] else 0.0)
         assert g.success_rate == pytest.approx(conv / att if att else 0.0)
+
+
+def test_one_group_ranks_many_filter_states():
+    """States are far more than tasks, so a group holds several, each with its own dates and values."""
+    days = pd.DataFrame(
+        [(7, 1, "b", 5), (7, 1, "a", 5), (7, 2, "a", 1), (7, 2, "c", 9), (8, 2, "a", 3), (9, 1, "z", 99)],
+        columns=["_slice", "_day", "_value", "revenue"],
+    ).assign(cost=1, clicks=2, conversions=0)
+    periods = pd.DataFrame([(7, 1, 1, 1), (7, 2, 1, 2), (8, 3, 1, 5), (8, 4, 3, 5), (6, 5, 1, 5)],
+                           columns=["_slice", "request_id", "_begin", "_end"])
+    top = requests._highest(2)(days, periods)
+    assert sorted(top[["request_id", "_value", "revenue", "cost"]].itertuples(index=False, name=None)) == [
+        (1, "a", 5, 1), (1, "b", 5, 1), (2, "a", 6, 2), (2, "c", 9, 1), (3, "a", 3, 1)]
+    assert requests._highest(2)(days[:0], periods).empty and requests._highest(2)(days, periods[:0]).empty
