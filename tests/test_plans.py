@@ -3,10 +3,10 @@
 import contextlib
 import io
 
-from adkpi.operators import explore, quality, requests
+from adkpi.operators import assistant, explore, quality, requests
 from adkpi.operators import mart as mart_ops
 from adkpi.operators.sessions import sessionize
-from adkpi.plans import analysis_jobs, mart_jobs
+from adkpi.plans import analysis_jobs, assistant_jobs, mart_jobs
 from adkpi.sources.logs import read_logs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -83,3 +83,16 @@ def test_row_digest_tells_shifted_and_null_values_apart(spark):
     texts = [None, "", "-", "a", "1:a", "a1:", "1:a1:"]
     rows = spark.createDataFrame([(a, b) for a in texts for b in texts], "a string, b string")
     assert rows.select(quality.row_digest(["a", "b"])).distinct().count() == len(texts) ** 2
+
+
+def test_nightly_reports_are_written_from_stored_payloads(spark, sf001, monkeypatch):
+    """Payloads are read twice, for the prompts and for the result, so they must not be worked out on each read."""
+    write, given = assistant.insight_reports, []
+
+    def noted(payloads, *args, **kwargs):
+        given.append(plan_of(payloads))
+        return write(payloads, *args, **kwargs)
+
+    monkeypatch.setattr(assistant, "insight_reports", noted)
+    assistant_jobs.nightly_insight_run(spark, sf001, lambda system, user, model, temperature: "report")
+    assert len(given) == 2 and not any("Exchange" in plan or "Pandas" in plan for plan in given)
