@@ -2,7 +2,8 @@
 
 A text's n-grams are sorted rarest first.  Two similar sets must share one of their
 first few, so only these are joined.  Length, position and suffix bounds drop most
-candidates, and each pair left is compared once on its full sets.
+candidates, outlines of the sets most others, and each pair left is compared once on
+its full sets.
 
 Equal sets are one from the start.  Of all sets that share an n-gram, the one with
 the fewest rarer n-grams is the pivot; the others are compared with it first.  What
@@ -54,6 +55,25 @@ def _set_key(grams: np.ndarray) -> int:
     return int(mix(np.array([mix(grams ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64) + np.uint64(len(grams))])).view(np.int64)[0])
 
 
+def outline(grams: np.ndarray) -> bytes:
+    """How many of a set's hashes lie in each of 2, 4, 8 ... equal ranges, some four to eight in a range."""
+    bits = max(0, len(grams).bit_length() - 3)
+    place = grams >> np.uint64(64 - bits) if bits else np.zeros(len(grams), dtype=np.uint64)
+    counts = np.bincount(place.astype(np.int64), minlength=1 << bits)
+    return counts.astype(np.uint8 if counts.max() < 256 else np.uint32).tobytes()
+
+
+def most_shared(x: bytes, y: bytes, n_x: int, n_y: int) -> int:
+    """The most hashes that two sets of ``n_x`` and ``n_y`` can share by their outlines."""
+    sides = []
+    for data, n in ((x, n_x), (y, n_y)):
+        ranges = 1 << max(0, n.bit_length() - 3)
+        sides.append(np.frombuffer(data, dtype=np.uint8 if len(data) == ranges else np.uint32).astype(np.int64))
+    ranges = min(map(len, sides))
+    a, b = (s.reshape(ranges, -1).sum(axis=1) for s in sides)
+    return int(np.minimum(a, b).sum())
+
+
 def _frequency_levels(texts: DataFrame, words: int) -> np.ndarray:
     """How common the n-grams of each counter are, over all texts, on a rough logarithmic scale."""
 
@@ -146,9 +166,23 @@ def _full_sets(texts: DataFrame, keys: DataFrame, words: int) -> DataFrame:
     return stage(texts.select("text").mapInArrow(fetch, "key long, grams binary"), "sets")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _likely(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those whose outlines show that they are not similar enough."""
+    sets = members.where("key IS NOT NULL").select("key", "n_shingles", "outline").dropDuplicates(["key"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = zip(*(batch.column(c).to_pylist() for c in ("x", "y", "n_x", "n_y")))
+            held = [(100 + percent) * most_shared(x, y, n, m) >= percent * (n + m) for x, y, n, m in sides]
+            yield batch.select(["a", "b"]).filter(pa.array(held, pa.bool_()))
+
+    both = pairs.join(sets.toDF("a", "n_x", "x"), "a").join(sets.toDF("b", "n_y", "y"), "b")
+    return both.select("a", "b", "x", "y", "n_x", "n_y").mapInArrow(compare, "a long, b long")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a, b``: set keys) whose full sets are similar enough."""
-    pairs = stage(pairs.distinct(), "pairs")
+    pairs = stage(_likely(pairs.distinct(), members, percent), "pairs")
     sets = _full_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("key")), words)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,9 +217,13 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
             for rows in slices(batch):
                 sets = shingle_sets(rows.column("text"), words)
                 keys = pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64())
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), keys], ["doc_id", "n_shingles", "key"])
+                outlines = pa.array([outline(s) if len(s) else None for s in sets], pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), keys, outlines],
+                    ["doc_id", "n_shingles", "key", "outline"],
+                )
 
-    members = stage(texts.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, key long"), "members")
+    members = stage(texts.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, key long, outline binary"), "members")
     levels = _frequency_levels(texts, words)
 
     heads = _Prefixes(levels, words, percent)
@@ -205,7 +243,7 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     lists = stage(shared.join(pivots, "gram").where((F.col("sets") > 2) | near_pivot), "lists")
 
     to_pivot = lists.where(near_pivot)
-    links = stage(_verified(to_pivot.selectExpr("key AS a", "pivot_key AS b"), texts, words, percent), "pivot-links")
+    links = stage(_verified(to_pivot.selectExpr("key AS a", "pivot_key AS b"), texts, members, words, percent), "pivot-links")
     groups = components(links)
 
     group_of = lambda side: groups.toDF(side, f"{side}_group")
@@ -225,7 +263,7 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
         .select(F.least("key", "apart_key").alias("a"), F.greatest("key", "apart_key").alias("b"))
     )
     # What these links join are the groups found so far.
-    more = _verified(others, texts, words, percent).join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
+    more = _verified(others, texts, members, words, percent).join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
     merged = components(more.select(F.coalesce("a_group", "a").alias("a"), F.coalesce("b_group", "b").alias("b")))
 
     grouped = members.join(group_of("key"), "key", "left").withColumn("label", F.coalesce("key_group", "key"))

@@ -80,6 +80,35 @@ def test_near_groups_match_all_pairs(spark, words, percent):
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in got) == expected
 
 
+def test_only_likely_pairs_are_compared_in_full(spark, monkeypatch):
+    # Rings of texts where each half stands in two texts: all runs are equally rare, but no pair is alike.
+    rows = []
+    for ring in range(6):
+        parts = [prose(10 * ring + k, 60, 10**6) for k in range(4)]
+        rows += [(10 * ring + k, f"{parts[k]} {parts[(k + 1) % 4]}") for k in range(4)]
+    rows += [(100, prose(99, 120)), (101, prose(99, 120) + " end")]
+    compared, full_sets = set(), near_copies._full_sets
+
+    def watched(texts, keys, words):
+        compared.update(r.key for r in keys.collect())
+        return full_sets(texts, keys, words)
+
+    monkeypatch.setattr(near_copies, "_full_sets", watched)
+    got = {r.doc_id: r.component_id for r in near_copies.near_groups(frame(spark, rows)).collect()}
+    assert got == {i: min(i, 100) for i, _ in rows}
+    assert len(compared) == 2
+
+
+def test_outlines_never_tell_less_than_two_sets_share():
+    rng = np.random.default_rng(1)
+    pool = rng.integers(0, 1 << 64, 3000, dtype=np.uint64)
+    sets = [np.unique(rng.choice(pool, n)) for n in (1, 3, 7, 8, 40, 500, 2500)] + [np.arange(1000, dtype=np.uint64), np.arange(500, 900, dtype=np.uint64)]
+    for x in sets:
+        for y in sets:
+            most = near_copies.most_shared(near_copies.outline(x), near_copies.outline(y), len(x), len(y))
+            assert len(np.intersect1d(x, y)) <= most <= min(len(x), len(y))
+
+
 @pytest.mark.parametrize("drop", [exact_copies.without_copies, near_copies.one_of_each])
 def test_one_row_of_each_text_stays_whatever_its_id(spark, drop):
     twice, shared, clean, nameless = (prose(k, 60) for k in range(4))
