@@ -1,4 +1,6 @@
+import contextlib
 import hashlib
+import io
 import re
 from collections import defaultdict
 
@@ -109,6 +111,16 @@ def test_outlines_never_tell_less_than_two_sets_share():
             assert len(np.intersect1d(x, y)) <= most <= min(len(x), len(y))
 
 
+def test_rows_that_surely_stay_are_not_moved(spark):
+    left = exact_copies.without_copies(frame(spark, [(k, prose(k // 2 if k < 4 else k, 20)) for k in range(40)]))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        left.explain("extended")
+    plan = out.getvalue().split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    stay, doubtful = plan.split("Union", 1)[1].split("Join LeftAnti", 1)
+    assert "Relation" in stay and "Relation" in doubtful and left.count() == 38
+
+
 @pytest.mark.parametrize("drop", [exact_copies.without_copies, near_copies.one_of_each])
 def test_one_row_of_each_text_stays_whatever_its_id(spark, drop):
     twice, shared, clean, nameless = (prose(k, 60) for k in range(4))
