@@ -31,6 +31,9 @@ from ..schemas import AD_EVENT_SCHEMA, CAMPAIGN_DAY, MART_KEY, MART_SCHEMA, PAYM
 from ..sources.exports import empty_date, read_partitioned, replace_partitions
 from ..sources.store import build_time, shared_dir
 
+#: Log rows for each part of the state, and where the state is kept.
+STATE_ROWS = 1_000_000
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _AGG_COLUMNS = ["impressions", "clicks", "cost", "payment_attempts", "conversions", "revenue"]
 
 SUMS_KEY = ["source", *MART_KEY]
@@ -181,6 +184,15 @@ class CampaignDayStore:
             empty_date(self.spark, self.path("alerts"), ALERT_SCHEMA, day)
 
 
+def state_partitions(*logs: DataFrame) -> int:
+    """In how many parts to keep the state of streams that bring about as many rows as ``logs``.
+
+    Nearly every log row can have a mart key of its own, so the parts are counted by rows.
+    """
+    rows = sum(log.count() for log in logs)
+    return max(logs[0].sparkSession.sparkContext.defaultParallelism, -(-rows // STATE_ROWS))
+
+
 def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
     """A session for running a stateful stream, sized for its state.
 
@@ -188,12 +200,15 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
     stream first starts (from ``spark.sql.shuffle.partitions``) and adaptive
     execution cannot merge them later, so every micro-batch pays for each of
     them.  The state here is one row per mart key, so it gets its own count
-    (default: the cluster's default parallelism) in a new session that shares
-    the caller's cluster and catalog but not its settings.
+    (default: the cluster's default parallelism, enough for small logs; see
+    ``state_partitions``) in a new session that shares the caller's cluster and
+    catalog but not its settings.  The state lies in RocksDB, on disk, because it
+    can outgrow the memory of the executors.
     """
     session = spark.newSession()
     n = state_partitions or spark.sparkContext.defaultParallelism
     session.conf.set("spark.sql.shuffle.partitions", str(n))
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     return session
 
 

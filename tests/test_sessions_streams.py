@@ -56,6 +56,13 @@ def test_kpi_stream_matches_batch_with_restart(spark):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_state_has_more_partitions_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(kpi_stream, "STATE_ROWS", 10)
+    cores = spark.sparkContext.defaultParallelism
+    assert kpi_stream.state_partitions(spark.range(3), spark.range(4)) == cores
+    assert kpi_stream.state_partitions(spark.range(10 * cores + 1), spark.range(10)) == cores + 2
+
+
 def test_quality_stream_matches_batch_in_any_order(spark):
     lines = spark.createDataFrame(list(reversed(LINES)), landing.LINES_SCHEMA)
     ws = Workspace(spark, "quality-stream-test")
