@@ -19,6 +19,8 @@ after a restart rewrites the same values: nothing is lost or counted twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,7 +124,8 @@ class CampaignDayStore:
     def _replace(self, name: str, schema, current: DataFrame, updates: DataFrame, keys, dates) -> DataFrame:
         """Rows of the touched dates with ``updates`` replacing rows of equal key; written back."""
         existing = current.join(dates, current["date"].eqNullSafe(dates["date"]), "left_semi")
-        kept = existing.join(updates, _null_safe(existing, updates, keys), "left_anti")
+        # A stored batch looks small enough to broadcast but takes many times its size in memory.
+        kept = existing.join(updates.hint("merge"), _null_safe(existing, updates, keys), "left_anti")
         rows = kept.select(*schema.fieldNames()).unionByName(updates.select(*schema.fieldNames()))
         rows = rows.checkpoint(eager=True)
         replace_partitions(rows, self.path(name))
@@ -131,15 +134,13 @@ class CampaignDayStore:
     def apply(self, sums: DataFrame, at: str) -> None:
         """Fold one micro-batch of absolute sums into the stores.
 
-        The batch is cached because several writes read it; a lost executor
-        recomputes it from the stream's own state.  Rows that replace the
+        The batch is stored first because several writes read it: each would
+        otherwise work out the stream's state again.  Rows that replace the
         partitions they were read from are checkpointed first.
         """
-        sums = sums.persist()
-        try:
-            self._apply(sums, at)
-        finally:
-            sums.unpersist()
+        path = self.path(f"batches/{uuid.uuid4().hex}")
+        sums.write.parquet(path)
+        self._apply(self.spark.read.schema(SUMS_SCHEMA).parquet(path), at)
 
     def _apply(self, sums: DataFrame, at: str) -> None:
         touched = sums.select(*CAMPAIGN_DAY).distinct()

@@ -56,6 +56,30 @@ def test_kpi_stream_matches_batch_with_restart(spark):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_each_batch_of_sums_is_worked_out_once(spark, monkeypatch):
+    seen, running_sums = spark.sparkContext.accumulator(0), kpi_stream.running_sums
+
+    def watched(rows):
+        def count(batches):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+
+        sums = running_sums(rows)
+        return sums.mapInArrow(count, sums.schema)
+
+    monkeypatch.setattr(kpi_stream, "running_sums", watched)
+    ws = Workspace(spark, "stream-once")
+    ads_in, pay_in = ws.path("in", "ads"), ws.path("in", "pays")
+    ads_from_csv(spark, EDGE_ADS).write.parquet(ads_in)
+    payments_from_csv(spark, EDGE_PAYMENTS).write.parquet(pay_in)
+    session = kpi_stream.stream_session(spark, state_partitions=4)
+    store = kpi_stream.CampaignDayStore(session, ws.path("store"))
+    a, p = kpi_stream.log_streams(session, ads_in, pay_in)
+    kpi_stream.start_kpi_stream(session, a, p, store, ws.path("checkpoint")).awaitTermination()
+    assert seen.value == spark.read.parquet(store.path("sums")).count() > 0
+
+
 def test_state_has_more_partitions_for_more_rows(spark, monkeypatch):
     monkeypatch.setattr(kpi_stream, "STATE_ROWS", 10)
     cores = spark.sparkContext.defaultParallelism
