@@ -1,9 +1,9 @@
 """Probability of texts under an n-gram model, read off a weighted backoff automaton.
 
 Each n-gram counted in the learning texts is a state, left by an arc for every word
-seen after it; a failure arc leads to the state of the next shorter n-gram.  A text
-is scored in one traversal from left to right, which carries the state and adds up
-the arcs' log-probabilities.
+seen after it; a failure arc leads to the state of the next shorter n-gram.  A text's
+score adds up the log-probabilities of the arcs it takes.  The words before a place
+tell the state there, so all places of many texts are traversed at the same time.
 
 The model grows with the corpus, so no task ever holds all of it.  Texts are dealt
 into blocks.  A block asks for the counts of the n-grams it contains, by hash range;
@@ -16,7 +16,7 @@ part of the automaton that its own texts can reach.
 from __future__ import annotations
 
 import math
-from array import array
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +30,11 @@ from .wordbytes import chain, slices, utf8, word_hashes
 ORDER = 3
 #: Text bytes in a block, and n-grams in a hash range, on average.
 BLOCK_BYTES, RANGE_GRAMS = 5_000_000, 1_000_000
-#: Each hash range tells its n-grams apart by so many bytes of the hash: all for words, whose
-#: counts are reported, and enough beside the range itself for the far more numerous others.
-WORD_KEY_BYTES, KEY_BYTES = 8, 5
+#: Each hash range tells its n-grams apart by so many further bits of the hash.  Words, whose
+#: counts are reported, keep all bits.
+KEY_BITS = 40
+#: Bits of a key that are sent as they are; the others as steps from one key to the next.
+LOW_BITS = 24
 #: Added to the new and to all words after a state when its failure weight is estimated.
 NEW_PRIOR, SEEN_PRIOR = 2.0, 0.25
 MODULUS, HELD_OUT = 5, 1
@@ -96,11 +98,17 @@ class Block:
         """A row for each hash range: its n-grams in this block and what the block adds to their counts."""
         rows = []
         for n, own in enumerate(counts):
-            low = self.grams[n].astype("<u8").view(np.uint8).reshape(-1, 8)[:, : _key_bytes(n)]
+            # Without the bits that all n-grams of a range share; still ascending within each.
+            keys = self.grams[n] << np.uint64(bits) >> np.uint64(max(bits, 64 - KEY_BITS) if n else bits)
+            low = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : LOW_BITS // 8]
+            high = (keys >> np.uint64(LOW_BITS)).astype(np.int64)
             edges = self.ranges(n, bits).tolist()
-            rows += [(number, n, k, low[a:b].tobytes(), _pack(own[a:b])) for k, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["block", "size", "range", "keys", "counts"])
+            rows += [
+                (number, n, k, low[a:b].tobytes(), _pack(np.diff(high[a:b], prepend=0)), _pack(own[a:b]))
+                for k, (a, b) in enumerate(zip(edges, edges[1:])) if b > a
+            ]
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["block", "size", "range", "low", "steps", "counts"])
 
     def answers(self, counted: pa.Table, kind: str, orders: int, bits: int) -> list[np.ndarray]:
         """The total counts of this block's n-grams, put together from the ranges' answers."""
@@ -113,26 +121,27 @@ class Block:
         return out
 
 
-def _key_bytes(order: int) -> int:
-    return KEY_BYTES if order else WORD_KEY_BYTES
-
-
 def _pack(numbers: np.ndarray) -> bytes:
-    """Counts in the fewest bytes each that hold the largest."""
-    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0)))).tobytes()
+    """Numbers from 0 in the fewest bytes each that hold the largest, compressed: most of them are small."""
+    deflate = zlib.compressobj(1, zlib.DEFLATED, -15, 9, zlib.Z_HUFFMAN_ONLY)
+    return deflate.compress(numbers.astype(np.min_scalar_type(int(numbers.max(initial=0)))).tobytes()) + deflate.flush()
 
 
 def _unpack(data: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(data, dtype=f"u{len(data) // n}" if n else np.uint8).astype(np.int64)
+    plain = zlib.decompress(data, -15)
+    return np.frombuffer(plain, dtype=f"u{len(plain) // n}" if n else np.uint8).astype(np.int64)
 
 
 def _add_up(table: pa.Table) -> pa.Table:
     """Total counts of one hash range's n-grams, for every block that asked."""
-    width = _key_bytes(table.column("size")[0].as_py())
-    n = [len(k.as_buffer()) // width for k in table.column("keys")]
+    low = table.column("low").to_pylist()
+    n = [len(x) // (LOW_BITS // 8) for x in low]
     keys = np.zeros((sum(n), 8), dtype=np.uint8)
-    keys[:, :width] = np.frombuffer(b"".join(table.column("keys").to_pylist()), dtype=np.uint8).reshape(-1, width)
-    found, which = np.unique(keys.view("<u8").ravel(), return_inverse=True)
+    keys[:, : LOW_BITS // 8] = np.frombuffer(b"".join(low), dtype=np.uint8).reshape(-1, LOW_BITS // 8)
+    keys = keys.view("<u8").ravel()
+    high = np.concatenate([np.cumsum(_unpack(x, k)) for x, k in zip(table.column("steps").to_pylist(), n)])
+    keys |= high.astype(np.uint64) << np.uint64(LOW_BITS)
+    found, which = np.unique(keys, return_inverse=True)
     edges = np.append(0, np.cumsum(n))
     own = np.concatenate([_unpack(x, k) for x, k in zip(table.column("counts").to_pylist(), n)])
     totals = np.bincount(which, weights=own, minlength=len(found)).astype(np.int64)
@@ -146,62 +155,49 @@ def _add_up(table: pa.Table) -> pa.Table:
 class Automaton:
     """The states and arcs that a block's texts can reach.
 
-    A state is an n-gram that was learnt; state 0 is the empty one, with an arc for
-    every word.  The probability of a word after a state mixes its share of the words
+    A state is an n-gram that was learnt, or the empty one, with an arc for every
+    word.  The probability of a word after a state mixes its share of the words
     learnt there with its probability after the next shorter state.  The latter's
     weight, on the failure arc, is the estimated share of words new to the state.
+    An arc is known by the n-gram that its state and word make together.
     """
 
     def __init__(self, block: Block, counts: list[np.ndarray], once: list[np.ndarray], base: np.ndarray):
-        order, words = len(counts), len(base)
-        known = [c > 0 for c in counts]
-        # States are numbered order by order; the longest n-grams only end arcs.
-        offset = np.cumsum([1] + [len(c) for c in counts[:-1]])
-        self.failure, self.weight = np.zeros(offset[-1], dtype=np.int64), np.zeros(offset[-1])
-        state = [np.where(known[n], np.arange(len(counts[n])) + offset[n], 0) for n in range(order - 1)]
-        share = []
-        for n in range(order - 1):
-            new = (once[n] + NEW_PRIOR) / (counts[n] + NEW_PRIOR + SEEN_PRIOR)
-            share.append(new)
-            self.weight[offset[n] : offset[n] + len(new)] = np.log10(new)
+        self.block = block
+        #: By order: whether an n-gram was learnt, so that it is a state and an arc leads to it.
+        self.known = [c > 0 for c in counts]
+        #: Log-probability of the arc of each n-gram; the empty state has one for every word.
+        self.logs = [np.log10(base)]
+        #: By order of the state: log-weight of its failure arc.
+        self.weights = []
         probability = base
-        self.words = words
-        arcs = [np.arange(words)]
-        logs = [np.log10(base)]
-        targets = [state[0] if order > 1 else np.zeros(words, dtype=np.int64)]
-        for n in range(1, order):
-            # One occurrence of each n-gram shows its last word, its beginning and its ending.
+        for n in range(1, len(counts)):
+            share = (once[n - 1] + NEW_PRIOR) / (counts[n - 1] + NEW_PRIOR + SEEN_PRIOR)
+            self.weights.append(np.log10(share))
+            # One occurrence of each n-gram shows its beginning and its ending.
             at = np.zeros(len(counts[n]), dtype=np.int64)
             there = np.flatnonzero(block.ending[n] >= 0)
             at[block.ending[n][there]] = there
-            before, ending, word = block.ending[n - 1][at - 1], block.ending[n - 1][at], block.ending[0][at]
-            if n < order - 1:
-                self.failure[offset[n] : offset[n] + len(at)] = state[n - 1][ending]
-            new = np.where(counts[n - 1][before] > 0, share[n - 1][before], 1.0)
+            before, ending = block.ending[n - 1][at - 1], block.ending[n - 1][at]
+            new = np.where(self.known[n - 1][before], share[before], 1.0)
             probability = (1 - new) * counts[n] / np.maximum(counts[n - 1][before], 1) + new * probability[ending]
-            own = known[n]
-            arcs.append((state[n - 1][before] * words + word)[own])
-            logs.append(np.log10(probability[own]))
-            targets.append((state[n] if n < order - 1 else state[n - 1][ending])[own])
-        # Plain arrays hold the numbers: an object for each would take several times the memory.
-        self.logs, self.targets = array("d", np.concatenate(logs).tobytes()), array("q", np.concatenate(targets).tobytes())
-        self.failure, self.weight = array("q", self.failure.tobytes()), array("d", self.weight.tobytes())
-        del logs, targets
-        #: The number of each arc, by the state it leaves and its word.
-        self.arcs = {key: k for k, key in enumerate(key for part in arcs for key in array("q", part.tobytes()))}
-
-    def score(self, text: list[int]) -> float:
-        arcs, logs, targets = self.arcs, self.logs, self.targets
-        words, failure, weight = self.words, self.failure, self.weight
-        state, total = 0, 0.0
-        for word in text:
-            arc = arcs.get(state * words + word)
-            while arc is None:
-                total += weight[state]
-                state = failure[state]
-                arc = arcs.get(state * words + word)
-            total += logs[arc]
-            state = targets[arc]
+            self.logs.append(np.log10(probability))
+
+    def scores(self) -> np.ndarray:
+        """Log-probability of every token: of the failure arcs on its way and the arc it takes."""
+        total = np.zeros(self.block.first[-1])
+        waiting = np.arange(len(total))
+        for n in range(len(self.logs) - 1, 0, -1):
+            gram = self.block.ending[n][waiting]
+            arc = (gram >= 0) & self.known[n][gram] if len(self.known[n]) else np.zeros(len(gram), dtype=bool)
+            total[waiting[arc]] += self.logs[n][gram[arc]]
+            # The others leave by the failure arc, if the words before them are a state of this length.
+            failing = waiting[~arc & (gram >= 0)]
+            state = self.block.ending[n - 1][failing - 1]
+            left = self.known[n - 1][state]
+            total[failing[left]] += self.weights[n - 1][state[left]]
+            waiting = waiting[~arc]
+        total[waiting] += self.logs[0][self.block.ending[0][waiting]]
         return total
 
 
@@ -220,7 +216,7 @@ def text_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
     bits = max(0, math.ceil(math.log2(max(size, 1) / 6 / RANGE_GRAMS)))
     dealt = docs.select("doc_id", "text", "learn", F.pmod(F.xxhash64("doc_id", F.lit("block")), F.lit(blocks)).alias("block"))
 
-    asked = "block long, size long, range long, keys binary, counts binary"
+    asked = "block long, size long, range long, low binary, steps binary, counts binary"
     added = "block long, size long, range long, counts binary, types long, tokens long"
 
     def ask(table: pa.Table) -> pa.Table:
@@ -247,14 +243,13 @@ def text_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
         block = Block(table, order)
         counts, once = block.answers(counted, "learnt", order, bits), block.answers(counted, "once", order - 1, bits)
         base = (counts[0] + 0.5) / (tokens + 0.5 * (types + 1))
-        automaton = Automaton(block, counts, once, base)
         words, first = block.ending[0], block.first
-        add = lambda x: np.add.reduceat(x[words], first[:-1])
-        scores = [automaton.score(words[a:b].tolist()) for a, b in zip(first.tolist(), first[1:].tolist())]
+        add = lambda x: np.add.reduceat(x, first[:-1])
+        scores = add(Automaton(block, counts, once, base).scores())
         return pa.table(
             [
-                table.column("doc_id"), table.column("learn"), pa.array(np.diff(first)), pa.array(add((counts[0] > 0).astype(np.int64))),
-                pa.array(np.full(len(table), tokens)), pa.array(add(np.log10(base))), pa.array(scores),
+                table.column("doc_id"), table.column("learn"), pa.array(np.diff(first)), pa.array(add((counts[0] > 0).astype(np.int64)[words])),
+                pa.array(np.full(len(table), tokens)), pa.array(add(np.log10(base)[words])), pa.array(scores),
             ],
             ["doc_id", "learn", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
         )

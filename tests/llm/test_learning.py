@@ -194,6 +194,15 @@ def test_scores_know_two_words_back(spark):
     assert got[100] > got[101] + 0.5
 
 
+def test_blocks_ask_for_their_phrases_in_few_bytes():
+    import pyarrow as pa
+
+    block = text_probability.Block(pa.table({"text": [prose(k, 500, 5000) for k in range(100)], "learn": [True] * 100}), 3)
+    asked = block.asks(0, block.learnt, 4)
+    data = sum(len(value) for row in asked.to_pylist() if row["size"] for value in row.values() if isinstance(value, bytes))
+    assert data < 5 * sum(len(grams) for grams in block.grams[1:])
+
+
 def test_probability_of_nothing(spark):
     docs = spark.createDataFrame([], SCHEMA + ", learn boolean")
     assert text_probability.text_scores(docs).count() == 0
