@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .staging import read_documents, stage
+from .staging import read_documents, small_table, stage
 from .wordbytes import slices, utf8, word_ranges
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -147,18 +147,20 @@ def repetitions(docs: DataFrame, sources: Column, weights: Sequence[float] = WEI
     last = (
         hashed.selectExpr("*", "sum(size) OVER (PARTITION BY sources, part ORDER BY at) AS upto")
         .join(before, ["sources", "part"])
-        .join(F.broadcast(spark.createDataFrame(rest, "sources array<string>, rest double")), "sources")
+        .join(F.broadcast(small_table(spark, rest, pa.schema({"sources": pa.list_(pa.string()), "rest": pa.float64()}))), "sources")
         .where(F.col("before") + F.col("upto") - F.col("size") / 2 <= F.col("rest"))
         .groupBy("sources").agg(F.max("at").alias("last"))
     )
     cuts = {tuple(r["sources"]): r["last"] for r in last.collect()}
     # A row a pattern, all of which the driver holds anyway: small enough to send to every task.
-    plan = spark.createDataFrame(
+    kinds = {"sources": pa.list_(pa.string()), "target": pa.float64(), "source_size": pa.int64(), "whole": pa.int32(), "last": pa.int64()}
+    plan = small_table(
+        spark,
         [
             (list(p), float(targets[p[0]]) if p else 0.0, by_source[p[0]] if p else 0, whole[p], cuts.get(p))
             for p in sizes
         ],
-        "sources array<string>, target double, source_size long, whole int, last long",
+        pa.schema(kinds),
     )
     return sized.join(F.broadcast(plan.select("sources", "whole", "last")), "sources").select("doc_id", "sources", "size", _times(seed)), plan
 

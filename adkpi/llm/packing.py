@@ -35,6 +35,9 @@ TOKENIZER = "byte_bpe_50k.json"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: First bytes of the code points above U+007F that count as white space.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+#: For each byte, whether a visible character begins with it for certain.  A translation takes a
+#: byte for each byte of text; indexing an array would take eight more.
+_VISIBLE = bytes(not IS_SPACE[b] and b not in _WIDE_SPACE_LEADS for b in range(256))
 #: A superstep places the pieces of which as many fit side by side as one of these, up to the next.
 SIDE_BY_SIDE = (2, 3, 4, 5, 6, 7, 8, 10, 12, 16, 24, 32, 64, 128)
 _ROW = "__row"
@@ -68,7 +71,7 @@ class BatchEncoder:
         if not len(data):
             return np.zeros(0, dtype=np.uint32), np.zeros(len(at), dtype=np.int64)
         opens = np.zeros(len(data), dtype=bool)
-        visible = ~IS_SPACE[data] & ~np.isin(data, _WIDE_SPACE_LEADS)
+        visible = np.frombuffer(data.tobytes().translate(_VISIBLE), dtype=bool)
         opens[:-1] = (data[:-1] == 0x20) & visible[1:]
         last = at[1:][at[1:] > at[:-1]] - 1
         begins_text = at[:-1][at[1:] > at[:-1]]
@@ -87,7 +90,8 @@ class BatchEncoder:
         which = coded.indices.to_numpy()
         counts = np.diff(first)[which]
         ends = np.cumsum(counts)
-        source = np.arange(ends[-1]) + np.repeat(first[which] - (ends - counts), counts)
+        source = np.repeat(first[which] - (ends - counts), counts)
+        source += np.arange(len(source))
         return ids[source], np.append(0, ends)[np.searchsorted(begins, at)]
 
     def _distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +127,7 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, size: int = SEQUENCE_TOKEN
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = BatchEncoder(tokenizer_dir)
         for batch in batches:
-            for rows in slices(batch, size=4_000_000):
+            for rows in slices(batch, size=2_000_000):
                 ids, at = encode(rows.column("text"))
                 out: dict[str, list] = {k: [] for k in ("row", "piece", "start", "length", "ids_crc32", "ids")}
                 for row, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist())):

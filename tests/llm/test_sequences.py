@@ -102,6 +102,12 @@ def test_overlapping_sources_are_rerouted_before_texts_repeat():
     assert taken == {("a",): pytest.approx(100), ("a", "b"): pytest.approx(100)}
 
 
+def test_shares_of_the_mix_need_no_python_rows(spark):
+    docs = frame(spark, [(k, "some words") for k in range(8)])
+    plan = mixing.repetitions(docs, F.array("source"))[1]
+    assert "LocalTableScan" in plan._jdf.queryExecution().toString()
+
+
 def test_mix_comes_near_its_targets(spark):
     rows = ODD + [(k, prose(k, 5 + k % 40)) for k in range(100, 1000)]
     docs = frame(spark, rows).withColumn("source", F.expr("concat('s', CAST(sqrt(doc_id % 100) / 3 AS int))"))
